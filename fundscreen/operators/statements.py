@@ -109,21 +109,23 @@ def statement_ratios_by_period(pivot: DataFrame) -> DataFrame:
 
 def revenue_growth_by_period(pivot: DataFrame) -> DataFrame:
     """Revenue growth against the period in the same month one year earlier."""
-    rev = pivot.where(F.col("total_revenue").isNotNull()).select("ticker", "period_end", "total_revenue")
+    rev = pivot.where(F.col("total_revenue").isNotNull()).select(
+        "ticker",
+        "period_end",
+        "total_revenue",
+        (F.year("period_end") - 1).alias("_y"),
+        F.month("period_end").alias("_m"),
+    )
     prior = rev.select(
         "ticker",
         F.col("period_end").alias("prior_period_end"),
         F.col("total_revenue").alias("prior_revenue"),
-        F.year("period_end").alias("_py"),
-        F.month("period_end").alias("_pm"),
+        (F.col("_y") + 1).alias("_y"),
+        "_m",
+    )
+    joined = rev.join(prior, ["ticker", "_y", "_m"], "left").select(
+        "ticker", "period_end", "total_revenue", "prior_period_end", "prior_revenue"
     )
-    joined = rev.join(
-        prior,
-        (rev.ticker == prior.ticker)
-        & (F.year(rev.period_end) - 1 == prior._py)
-        & (F.month(rev.period_end) == prior._pm),
-        "left",
-    ).select(rev.ticker, rev.period_end, rev.total_revenue, prior.prior_period_end, prior.prior_revenue)
     # Two periods may end in the same month of one year (a short transition
     # period); the latest one is the prior.
     w = Window.partitionBy("ticker", "period_end").orderBy(F.col("prior_period_end").desc_nulls_last())
