@@ -60,23 +60,27 @@ def latest_quote_per_ticker(quotes: DataFrame) -> DataFrame:
     return normalise_quotes(newest_row(quotes, ["ticker"], ["fetched_at"]))
 
 
-def screener_growth_debt(screener: DataFrame) -> DataFrame:
-    """Five-year EPS growth and long-term debt/equity from the newest screener page.
+def growth_and_debt(metrics: Column) -> tuple[Column, Column]:
+    """Five-year EPS growth and long-term debt/equity read from a screener page.
 
     A dash means zero; growth drops its last character (the percent sign) before
     it is read; anything unreadable is NULL and an absent entry is NULL.
     """
-    newest = newest_row(screener, ["ticker"], ["fetched_at"])
-    growth = F.try_element_at("metrics", F.lit(SCREENER_GROWTH_LABEL))
-    debt = F.try_element_at("metrics", F.lit(SCREENER_DEBT_LABEL))
-    return newest.select(
-        "ticker",
-        "fetched_at",
-        F.when(growth == "-", F.lit(0.0)).otherwise(parse_decimal(drop_last_char(growth))).alias("eps_growth_5y_pct"),
-        F.when(debt == "-", F.lit(0.0)).otherwise(parse_decimal(debt)).alias("lt_debt_equity"),
+    growth = F.try_element_at(metrics, F.lit(SCREENER_GROWTH_LABEL))
+    debt = F.try_element_at(metrics, F.lit(SCREENER_DEBT_LABEL))
+    return (
+        F.when(growth == "-", F.lit(0.0)).otherwise(parse_decimal(drop_last_char(growth))),
+        F.when(debt == "-", F.lit(0.0)).otherwise(parse_decimal(debt)),
     )
 
 
+def screener_growth_debt(screener: DataFrame) -> DataFrame:
+    """Growth and debt/equity from each ticker's newest screener page."""
+    newest = newest_row(screener, ["ticker"], ["fetched_at"])
+    growth, debt = growth_and_debt(F.col("metrics"))
+    return newest.select("ticker", "fetched_at", growth.alias("eps_growth_5y_pct"), debt.alias("lt_debt_equity"))
+
+
 def screener_unparsable_values(screener: DataFrame) -> DataFrame:
     """Growth and debt entries of the newest page that are neither a dash nor a number."""
     newest = newest_row(screener, ["ticker"], ["fetched_at"])
@@ -111,17 +115,19 @@ def quote_fundamentals(
     growth_debt: DataFrame,
     run_ts: Column | str,
     config: ScreenConfig = DEFAULT_CONFIG,
+    keys: tuple[str, ...] = ("ticker",),
 ) -> DataFrame:
     """The 20 quote-based scorecard columns of each ticker.
 
     Absent optional fields count as zero; price ratios use the rounded price and
-    P/B; zero divisors and negative square-root arguments give NULL.
+    P/B; zero divisors and negative square-root arguments give NULL. ``keys``
+    identify a row of both inputs (a ticker, or a request and a ticker).
     """
     stamp = utc_timestamp(run_ts) if isinstance(run_ts, str) else run_ts
     zero = F.lit(0.0)
-    q = latest_quotes.join(growth_debt.drop("fetched_at"), "ticker", "left")
+    q = latest_quotes.join(growth_debt.drop("fetched_at"), list(keys), "left")
     base = q.select(
-        "ticker",
+        *keys,
         F.col("shortName").alias("company"),
         F.col("sectorDisp").alias("sector"),
         F.col("industryDisp").alias("industry"),

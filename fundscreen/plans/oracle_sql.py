@@ -33,34 +33,39 @@ def _nz(c: str) -> str:
     return f"coalesce({_nn(c)}, 0.0)"
 
 
-_LATEST_QUOTE = f"""
+def _latest_quote(src: str = "quote_snapshots", keys: str = "ticker") -> str:
+    return f"""
 latest_quote AS (
-  SELECT ticker, fetched_at, landed_at, shortName, sectorDisp, industryDisp, country, currency, marketCap,
+  SELECT {keys}, fetched_at, landed_at, shortName, sectorDisp, industryDisp, country, currency, marketCap,
     {_nn('priceToBook')} AS priceToBook, {_nn('dividendYield')} AS dividendYield, {_nn('payoutRatio')} AS payoutRatio,
     {_nn('trailingEps')} AS trailingEps, {_nn('returnOnEquity')} AS returnOnEquity, {_nn('currentRatio')} AS currentRatio,
     {_nn('debtToEquity')} AS debtToEquity, {_nn('currentPrice')} AS currentPrice
-  FROM quote_snapshots
-  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) = 1
+  FROM {src}
+  QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY fetched_at DESC) = 1
 )"""
 
 _GROWTH = "element_at(metrics, 'EPS past 5Y')[1]"
 _DEBT = "element_at(metrics, 'LT Debt/Eq')[1]"
 
-_SCREENER = f"""
+def _screener(src: str = "screener_snapshots", keys: str = "ticker") -> str:
+    return f"""
 screener AS (
-  SELECT ticker, fetched_at,
+  SELECT {keys}, fetched_at,
     CASE WHEN g = '-' THEN 0.0 ELSE {_num("left(g, greatest(length(g) - 1, 0))")} END AS eps_growth_5y_pct,
     CASE WHEN d = '-' THEN 0.0 ELSE {_num('d')} END AS lt_debt_equity
   FROM (
-    SELECT ticker, fetched_at, {_GROWTH} AS g, {_DEBT} AS d
-    FROM screener_snapshots
-    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) = 1
+    SELECT {keys}, fetched_at, {_GROWTH} AS g, {_DEBT} AS d
+    FROM {src}
+    QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY fetched_at DESC) = 1
   )
 )"""
 
-_FUND = f"""
+def _fund(keys: str = "ticker", stamp: str = "TIMESTAMPTZ '2025-01-01 00:00:00+00'") -> str:
+    qkeys = ", ".join(f"q.{k.strip()}" for k in keys.split(","))
+    join = " AND ".join(f"q.{k.strip()} = s.{k.strip()}" for k in keys.split(","))
+    return f"""
 fund0 AS (
-  SELECT q.ticker, shortName AS company, sectorDisp AS sector, industryDisp AS industry, country,
+  SELECT {qkeys}, shortName AS company, sectorDisp AS sector, industryDisp AS industry, country,
     {_r2('coalesce(CAST(marketCap AS DOUBLE), 0.0) / 1e9')} AS market_cap_bn,
     {_r2('coalesce(priceToBook, 0.0)')} AS pb,
     {_r2('coalesce(dividendYield, 0.0) * 100.0')} AS dividend_yield_pct,
@@ -72,8 +77,8 @@ fund0 AS (
     s.lt_debt_equity,
     {_r2('coalesce(debtToEquity, 0.0) / 100.0')} AS total_debt_equity,
     {_r2('currentPrice')} AS price,
-    TIMESTAMPTZ '2025-01-01 00:00:00+00' AS last_update
-  FROM latest_quote q LEFT JOIN screener s ON q.ticker = s.ticker
+    {stamp} AS last_update
+  FROM latest_quote q LEFT JOIN screener s ON {join}
 ),
 fundamentals AS (
   SELECT *,
@@ -84,81 +89,94 @@ fundamentals AS (
 )"""
 
 
-def _statement(name: str, table: str, items: dict[str, str]) -> str:
+def _statement(name: str, table: str, items: dict[str, str], keys: str = "ticker") -> str:
     cols = ",\n    ".join(f"max(CASE WHEN item = '{label}' THEN value END) / 1e6 AS {col}" for col, label in items.items())
     return f"""
 {name} AS (
-  SELECT ticker, max(period_end) AS period_end,
+  SELECT {keys}, max(period_end) AS period_end,
     {cols}
   FROM (
     SELECT * FROM {table}
-    QUALIFY rank() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, period_end DESC) = 1
+    QUALIFY rank() OVER (PARTITION BY {keys} ORDER BY fetched_at DESC, period_end DESC) = 1
   )
-  GROUP BY ticker
+  GROUP BY {keys}
 )"""
 
 
-_INCOME = _statement("income", "income_lines", {"total_revenue_m": "Total Revenue", "pretax_income_m": "Pretax Income"})
-_BALANCE0 = _statement(
-    "balance0",
-    "balance_lines",
-    {
-        "total_assets_m": "Total Assets",
-        "current_assets_m": "Current Assets",
-        "current_liabilities_m": "Current Liabilities",
-        "long_term_debt_m": "Long Term Debt",
-    },
-)
-_BALANCE = _BALANCE0 + """,
+_INCOME_ITEMS = {"total_revenue_m": "Total Revenue", "pretax_income_m": "Pretax Income"}
+_BALANCE_ITEMS = {
+    "total_assets_m": "Total Assets",
+    "current_assets_m": "Current Assets",
+    "current_liabilities_m": "Current Liabilities",
+    "long_term_debt_m": "Long Term Debt",
+}
+
+
+def _income(src: str = "income_lines", keys: str = "ticker") -> str:
+    return _statement("income", src, _INCOME_ITEMS, keys)
+
+
+def _balance(src: str = "balance_lines", keys: str = "ticker") -> str:
+    return _statement("balance0", src, _BALANCE_ITEMS, keys) + """,
 balance AS (
   SELECT *, current_assets_m - current_liabilities_m AS net_current_assets_m FROM balance0
 )"""
 
-_DIVIDENDS = """
+
+def _dividends(src: str = "dividend_actions", keys: str = "ticker") -> str:
+    return f"""
 dividends AS (
-  SELECT ticker,
+  SELECT {keys},
     CAST(year(min(action_date)) AS INTEGER) AS first_dividend_year,
     CAST(coalesce(year(max(CASE WHEN dividends = 0 THEN action_date END)) + 1, year(min(action_date))) AS INTEGER)
       AS dividends_since_year
-  FROM dividend_actions
-  GROUP BY ticker
+  FROM {src}
+  GROUP BY {keys}
 )"""
 
-_ELEMENTS = f"""
+
+def _elements(src: str = "earnings_docs", keys: str = "ticker") -> str:
+    return f"""
 newest_doc AS (
-  SELECT ticker, fetched_at, annualEarnings FROM earnings_docs
-  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) = 1
+  SELECT {keys}, fetched_at, annualEarnings FROM {src}
+  QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY fetched_at DESC) = 1
 ),
 elements AS (
-  SELECT ticker, e.fiscalDateEnding AS fde,
+  SELECT {keys}, e.fiscalDateEnding AS fde,
     CASE WHEN regexp_full_match(left(e.fiscalDateEnding, 4), '[0-9]{{4}}') THEN CAST(left(e.fiscalDateEnding, 4) AS INTEGER) END
       AS fiscal_year,
     {_num('e.reportedEPS')} AS eps
-  FROM (SELECT ticker, unnest(annualEarnings) AS e FROM newest_doc)
+  FROM (SELECT {keys}, unnest(annualEarnings) AS e FROM newest_doc)
 ),
 kept AS (
-  SELECT ticker, fiscal_year, eps FROM elements
+  SELECT {keys}, fiscal_year, eps FROM elements
   WHERE fiscal_year IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY ticker, fiscal_year ORDER BY fde DESC, eps DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY {keys}, fiscal_year ORDER BY fde DESC, eps DESC NULLS LAST) = 1
 )"""
 
 
-def _eps_history(year: int = 2023) -> str:
+def _on(left: str, right: str, keys: str) -> str:
+    return " AND ".join(f"{left}.{k.strip()} = {right}.{k.strip()}" for k in keys.split(","))
+
+
+def _eps_history(year: str = "2023", keys: str = "ticker", year_source: str = "") -> str:
     slots = ",\n    ".join(
-        f"{_r2(f'max(CASE WHEN k.fiscal_year = {year - n} THEN k.eps END)')} AS eps_y{n}" for n in range(10)
+        f"{_r2(f'max(CASE WHEN k.fiscal_year = {year} - {n} THEN k.eps END)')} AS eps_y{n}" for n in range(10)
     )
+    dkeys = ", ".join(f"d.{k.strip()}" for k in keys.split(","))
     return f"""
 eps_history AS (
-  SELECT d.ticker,
+  SELECT {dkeys},
     {slots}
-  FROM newest_doc d LEFT JOIN kept k ON d.ticker = k.ticker
-  GROUP BY d.ticker
+  FROM newest_doc d {year_source} LEFT JOIN kept k ON {_on('d', 'k', keys)}
+  GROUP BY {dkeys}
 )"""
 
 
 _SLOTS = [f"eps_y{n}" for n in range(10)]
 
-_CARD = f"""
+def _card(keys: str = "ticker", year: str = "2023") -> str:
+    return f"""
 features AS (
   SELECT f.*, i.total_revenue_m, i.pretax_income_m,
     b.total_assets_m, b.current_assets_m, b.current_liabilities_m, b.long_term_debt_m,
@@ -166,10 +184,10 @@ features AS (
     d.first_dividend_year, d.dividends_since_year,
     {", ".join(f"e.{s}" for s in _SLOTS)}
   FROM fundamentals f
-  LEFT JOIN income i ON f.ticker = i.ticker
-  LEFT JOIN balance b ON f.ticker = b.ticker
-  LEFT JOIN dividends d ON f.ticker = d.ticker
-  LEFT JOIN eps_history e ON f.ticker = e.ticker
+  LEFT JOIN income i ON {_on('f', 'i', keys)}
+  LEFT JOIN balance b ON {_on('f', 'b', keys)}
+  LEFT JOIN dividends d ON {_on('f', 'd', keys)}
+  LEFT JOIN eps_history e ON {_on('f', 'e', keys)}
 ),
 v1 AS (
   SELECT *, {_r2('(eps_y0 + eps_y1 + eps_y2) / 3.0')} AS recent_eps_avg,
@@ -193,7 +211,7 @@ rules AS (
     current_ratio >= 2 AS test2_1,
     long_term_debt_m < net_current_assets_m AS test2_2,
     coalesce({" AND ".join(f"({s} IS NOT NULL AND {s} >= 0)" for s in _SLOTS)}, false) AS test3,
-    (2023 - dividends_since_year) >= 20 AS test4,
+    ({year} - dividends_since_year) >= 20 AS test4,
     growth_pct >= 66.3 AS test5,
     pe < 15 AS test6,
     price_to_assets < 22.5 AS test7,
@@ -207,6 +225,7 @@ card AS (
   FROM rules
 )"""
 
+
 SCORECARD_COLUMNS_SQL = ", ".join(
     [
         "ticker", "company", "sector", "industry", "country", "market_cap_bn", "pb", "dividend_yield_pct",
@@ -220,15 +239,62 @@ SCORECARD_COLUMNS_SQL = ", ".join(
     ]
 )
 
-_ALL = ",".join([_LATEST_QUOTE, _SCREENER, _FUND, _INCOME, _BALANCE, _DIVIDENDS, _ELEMENTS, _eps_history(), _CARD])
+_LATEST_QUOTE = _latest_quote()
+_SCREENER = _screener()
+_FUND = _fund()
+_ALL = ",".join(
+    [_LATEST_QUOTE, _SCREENER, _FUND, _income(), _balance(), _dividends(), _elements(), _eps_history(), _card()]
+)
 
 LATEST_QUOTE_PER_TICKER_SQL = f"WITH {_LATEST_QUOTE} SELECT * FROM latest_quote"
 SCREENER_GROWTH_DEBT_SQL = f"WITH {_SCREENER} SELECT * FROM screener"
 QUOTE_FUNDAMENTALS_SQL = f"WITH {_LATEST_QUOTE},{_SCREENER},{_FUND} SELECT * FROM fundamentals"
-LATEST_INCOME_ITEMS_SQL = f"WITH {_INCOME} SELECT * FROM income"
-LATEST_BALANCE_ITEMS_SQL = f"WITH {_BALANCE} SELECT * FROM balance"
-DIVIDEND_RECORD_SQL = f"WITH {_DIVIDENDS} SELECT * FROM dividends"
-EPS_HISTORY_SQL = f"WITH {_ELEMENTS},{_eps_history()} SELECT * FROM eps_history"
+LATEST_INCOME_ITEMS_SQL = f"WITH {_income()} SELECT * FROM income"
+LATEST_BALANCE_ITEMS_SQL = f"WITH {_balance()} SELECT * FROM balance"
+DIVIDEND_RECORD_SQL = f"WITH {_dividends()} SELECT * FROM dividends"
+EPS_HISTORY_SQL = f"WITH {_elements()},{_eps_history()} SELECT * FROM eps_history"
+
+# Each request sees rows landed by its time (actions dated by its UTC day); a
+# brute-force pairing of requests with those rows, then the same scorecard.
+_REQ_KEYS = "request_id, ticker"
+_REQUESTS = """
+req AS (
+  SELECT DISTINCT request_id, upper(regexp_replace(e, '^\\s+|\\s+$', '', 'g')) AS ticker, requested_at,
+    CAST(regexp_replace(year, '^\\s+|\\s+$', '', 'g') AS INTEGER) AS as_of_year
+  FROM (SELECT *, unnest(string_split(tickers_list, ',')) AS e FROM screen_requests)
+  WHERE regexp_replace(e, '^\\s+|\\s+$', '', 'g') <> ''
+    AND regexp_full_match(regexp_replace(year, '^\\s+|\\s+$', '', 'g'), '[0-9]{4}')
+)"""
+
+
+def _visible(name: str, table: str, condition: str = "t.landed_at <= r.requested_at") -> str:
+    return f"""
+{name} AS (
+  SELECT r.request_id, r.requested_at, r.as_of_year, t.* FROM req r JOIN {table} t ON t.ticker = r.ticker AND {condition}
+)"""
+
+
+_PIT = ",".join(
+    [
+        _REQUESTS,
+        _visible("v_quotes", "quote_snapshots"),
+        _visible("v_screener", "screener_snapshots"),
+        _visible("v_income", "income_lines"),
+        _visible("v_balance", "balance_lines"),
+        _visible("v_actions", "dividend_actions", "t.action_date <= CAST(r.requested_at AS DATE)"),
+        _visible("v_docs", "earnings_docs"),
+        _latest_quote("v_quotes", _REQ_KEYS).replace("SELECT request_id, ticker,", "SELECT request_id, ticker, requested_at, as_of_year,"),
+        _screener("v_screener", _REQ_KEYS),
+        _fund(_REQ_KEYS, "q.requested_at").replace("SELECT q.request_id, q.ticker,", "SELECT q.request_id, q.ticker, q.as_of_year,"),
+        _income("v_income", _REQ_KEYS),
+        _balance("v_balance", _REQ_KEYS),
+        _dividends("v_actions", _REQ_KEYS),
+        _elements("v_docs", _REQ_KEYS).replace("SELECT request_id, ticker, fetched_at,", "SELECT request_id, ticker, as_of_year, fetched_at,"),
+        _eps_history("d.as_of_year", _REQ_KEYS).replace("GROUP BY d.request_id, d.ticker", "GROUP BY d.request_id, d.ticker, d.as_of_year"),
+        _card(_REQ_KEYS, "as_of_year"),
+    ]
+)
+POINT_IN_TIME_SCORECARDS_SQL = f"WITH {_PIT} SELECT request_id, {SCORECARD_COLUMNS_SQL} FROM card"
 MARKET_SCORECARD_SQL = f"WITH {_ALL} SELECT {SCORECARD_COLUMNS_SQL} FROM card"
 RULE_TESTS_SQL = (
     f"WITH {_ALL} SELECT ticker, preconditions, test0, test1, test2_1, test2_2, test3, test4, test5, test6, test7, "
@@ -285,4 +351,5 @@ ORACLE_SQL = {
     "parse_screen_requests": PARSE_SCREEN_REQUESTS_SQL,
     "upsert_income_lines": UPSERT_INCOME_LINES_SQL,
     "upsert_balance_lines": UPSERT_BALANCE_LINES_SQL,
+    "point_in_time_scorecards": POINT_IN_TIME_SCORECARDS_SQL,
 }
