@@ -274,26 +274,49 @@ def _visible(name: str, table: str, condition: str = "t.landed_at <= r.requested
 )"""
 
 
-_PIT = ",".join(
-    [
-        _REQUESTS,
-        _visible("v_quotes", "quote_snapshots"),
-        _visible("v_screener", "screener_snapshots"),
-        _visible("v_income", "income_lines"),
-        _visible("v_balance", "balance_lines"),
-        _visible("v_actions", "dividend_actions", "t.action_date <= CAST(r.requested_at AS DATE)"),
-        _visible("v_docs", "earnings_docs"),
-        _latest_quote("v_quotes", _REQ_KEYS).replace("SELECT request_id, ticker,", "SELECT request_id, ticker, requested_at, as_of_year,"),
-        _screener("v_screener", _REQ_KEYS),
-        _fund(_REQ_KEYS, "q.requested_at").replace("SELECT q.request_id, q.ticker,", "SELECT q.request_id, q.ticker, q.as_of_year,"),
-        _income("v_income", _REQ_KEYS),
-        _balance("v_balance", _REQ_KEYS),
-        _dividends("v_actions", _REQ_KEYS),
-        _elements("v_docs", _REQ_KEYS).replace("SELECT request_id, ticker, fetched_at,", "SELECT request_id, ticker, as_of_year, fetched_at,"),
-        _eps_history("d.as_of_year", _REQ_KEYS).replace("GROUP BY d.request_id, d.ticker", "GROUP BY d.request_id, d.ticker, d.as_of_year"),
-        _card(_REQ_KEYS, "as_of_year"),
-    ]
-)
+def _per_request(requests: str, see_all: bool, stamp: str = "q.requested_at") -> str:
+    landed = "true" if see_all else "t.landed_at <= r.requested_at"
+    dated = "true" if see_all else "t.action_date <= CAST(r.requested_at AS DATE)"
+    return ",".join(
+        [
+            requests,
+            _visible("v_quotes", "quote_snapshots", landed),
+            _visible("v_screener", "screener_snapshots", landed),
+            _visible("v_income", "income_lines", landed),
+            _visible("v_balance", "balance_lines", landed),
+            _visible("v_actions", "dividend_actions", dated),
+            _visible("v_docs", "earnings_docs", landed),
+            _latest_quote("v_quotes", _REQ_KEYS).replace(
+                "SELECT request_id, ticker,", "SELECT request_id, ticker, requested_at, as_of_year,"
+            ),
+            _screener("v_screener", _REQ_KEYS),
+            _fund(_REQ_KEYS, stamp).replace("SELECT q.request_id, q.ticker,", "SELECT q.request_id, q.ticker, q.as_of_year,"),
+            _income("v_income", _REQ_KEYS),
+            _balance("v_balance", _REQ_KEYS),
+            _dividends("v_actions", _REQ_KEYS),
+            _elements("v_docs", _REQ_KEYS).replace(
+                "SELECT request_id, ticker, fetched_at,", "SELECT request_id, ticker, as_of_year, fetched_at,"
+            ),
+            _eps_history("d.as_of_year", _REQ_KEYS).replace(
+                "GROUP BY d.request_id, d.ticker", "GROUP BY d.request_id, d.ticker, d.as_of_year"
+            ),
+            _card(_REQ_KEYS, "as_of_year"),
+        ]
+    )
+
+
+_PIT = _per_request(_REQUESTS, see_all=False)
+REQUEST_SCORECARDS_SQL = f"WITH {_per_request(_REQUESTS, see_all=True)} SELECT request_id, {SCORECARD_COLUMNS_SQL} FROM card"
+
+# Every quoted ticker with every as-of year of 2014..2023, keyed by the year.
+_YEARS = """
+req AS (
+  SELECT y AS request_id, ticker, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS requested_at, CAST(y AS INTEGER) AS as_of_year
+  FROM (SELECT DISTINCT ticker FROM quote_snapshots) CROSS JOIN range(2014, 2024) t(y)
+)"""
+MULTI_YEAR_SCORECARDS_SQL = f"""WITH {_per_request(_YEARS, see_all=True)}
+SELECT ticker, as_of_year, eps_y0, recent_eps_avg, older_eps_avg, growth_pct, intrinsic_value, margin_of_safety,
+  max_entry_price, test3, test4, test5, test8, test_points FROM card"""
 POINT_IN_TIME_SCORECARDS_SQL = f"WITH {_PIT} SELECT request_id, {SCORECARD_COLUMNS_SQL} FROM card"
 MARKET_SCORECARD_SQL = f"WITH {_ALL} SELECT {SCORECARD_COLUMNS_SQL} FROM card"
 RULE_TESTS_SQL = (
@@ -352,4 +375,6 @@ ORACLE_SQL = {
     "upsert_income_lines": UPSERT_INCOME_LINES_SQL,
     "upsert_balance_lines": UPSERT_BALANCE_LINES_SQL,
     "point_in_time_scorecards": POINT_IN_TIME_SCORECARDS_SQL,
+    "request_scorecards": REQUEST_SCORECARDS_SQL,
+    "multi_year_scorecards": MULTI_YEAR_SCORECARDS_SQL,
 }
