@@ -22,6 +22,7 @@ from fundscreen.functions.columns import (
     utc_timestamp,
 )
 from fundscreen.operators.latest import newest_row
+from fundscreen.operators.sequences import grouped_median, with_previous
 from fundscreen.sources.schemas import QUOTE_COLUMNS, QUOTE_DOUBLE_COLUMNS, QUOTE_PAYLOAD_FIELDS
 
 REQUIRED_QUOTE_FIELDS = ["shortName", "sectorDisp", "industryDisp", "country", "trailingEps", "currentPrice"]
@@ -204,10 +205,15 @@ def daily_last_quote(quotes: DataFrame) -> DataFrame:
 
 
 def quote_price_changes(quotes: DataFrame) -> DataFrame:
-    """Each snapshot's price beside the previous snapshot's price, by fetch time."""
+    """Each snapshot's price beside the previous snapshot's price, by fetch time.
+
+    The previous snapshot is found per ticker and time bucket, so a ticker
+    fetched far more often than others is spread over many tasks.
+    """
     snaps = distinct_snapshots(quotes).select("ticker", "fetched_at", nan_to_null("currentPrice").alias("price"))
-    w = Window.partitionBy("ticker").orderBy("fetched_at")
-    prev = snaps.withColumn("previous_price", F.lag("price").over(w))
+    prev = with_previous(snaps, ["ticker"], "fetched_at", ["price"]).select(
+        "ticker", "fetched_at", "price", F.col("_prev.price").alias("previous_price")
+    )
     return prev.withColumn(
         "change_pct",
         F.try_divide(F.col("price") - F.col("previous_price"), F.col("previous_price")) * F.lit(100.0),
@@ -215,14 +221,20 @@ def quote_price_changes(quotes: DataFrame) -> DataFrame:
 
 
 def fetch_intervals(quotes: DataFrame) -> DataFrame:
-    """Fetch count, first and last fetch, and the largest and median gap in hours."""
+    """Fetch count, first and last fetch, and the largest and median gap in hours.
+
+    Gaps come from the bucketed previous-fetch lookup and the median from the
+    exact split median, so no task holds all fetches of one ticker.
+    """
     fetches = quotes.select("ticker", "fetched_at").distinct()
-    w = Window.partitionBy("ticker").orderBy("fetched_at")
-    gaps = fetches.withColumn("gap", hours_between(F.col("fetched_at"), F.lag("fetched_at").over(w)))
-    return gaps.groupBy("ticker").agg(
+    gaps = with_previous(fetches, ["ticker"], "fetched_at", []).select(
+        "ticker", "fetched_at", hours_between(F.col("fetched_at"), F.col("_prev.fetched_at")).alias("gap")
+    )
+    summary = gaps.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.max("gap").alias("max_gap_hours"),
-        F.median("gap").alias("median_gap_hours"),
     )
+    medians = grouped_median(gaps, ["ticker"], "gap", "median_gap_hours")
+    return summary.join(medians, "ticker", "left")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscreen.operators.sequences import grouped_median
 from fundscreen.operators.valuation import RULE_COLUMNS
 
 RULE_REPORT_COLUMNS = ["preconditions", *RULE_COLUMNS]
@@ -112,29 +113,43 @@ def dividend_yield_leaders(fundamentals: DataFrame, k: int = 10) -> DataFrame:
 
 
 def sector_pe_medians(fundamentals: DataFrame) -> DataFrame:
-    """Exact median P/E and P/B per sector over positive values."""
+    """Exact median P/E and P/B per sector over positive values.
+
+    A sector holds a large share of all tickers, so the medians use the exact
+    split median rather than collecting a sector's values in one task.
+    """
     rows = fundamentals.where(F.col("sector").isNotNull())
-    pe = F.when(F.col("pe") > 0, F.col("pe"))
-    pb = F.when(F.col("pb") > 0, F.col("pb"))
-    return rows.groupBy("sector").agg(
-        F.median(pe).alias("median_pe"),
-        F.count(pe).alias("tickers_pe"),
-        F.median(pb).alias("median_pb"),
-        F.count(pb).alias("tickers_pb"),
+    pe = rows.select("sector", F.when(F.col("pe") > 0, F.col("pe")).alias("v"))
+    pb = rows.select("sector", F.when(F.col("pb") > 0, F.col("pb")).alias("v"))
+    counts = rows.groupBy("sector").agg(
+        F.count(F.when(F.col("pe") > 0, F.lit(1))).alias("tickers_pe"),
+        F.count(F.when(F.col("pb") > 0, F.lit(1))).alias("tickers_pb"),
+    )
+    return (
+        counts.join(grouped_median(pe, ["sector"], "v", "median_pe"), "sector", "left")
+        .join(grouped_median(pb, ["sector"], "v", "median_pb"), "sector", "left")
+        .select("sector", "median_pe", "tickers_pe", "median_pb", "tickers_pb")
     )
 
 
 def relative_pe(fundamentals: DataFrame, medians: DataFrame) -> DataFrame:
+    """P/E against the sector median, with the 1-based P/E rank inside the sector.
+
+    The rank is one plus the number of the sector's tickers with a smaller P/E:
+    a per-(sector, P/E) count and a running sum over the distinct P/E values of
+    the sector, so equal values share the lowest rank.
+    """
     rows = fundamentals.where((F.col("pe") > 0) & F.col("sector").isNotNull()).select("ticker", "sector", "pe")
-    joined = rows.join(medians.select("sector", F.col("median_pe").alias("sector_median_pe")), "sector", "left")
-    w = Window.partitionBy("sector").orderBy("pe")
+    per_value = rows.groupBy("sector", "pe").agg(F.count(F.lit(1)).alias("_c"))
+    below = Window.partitionBy("sector").orderBy("pe").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_value.select(
+        "sector", "pe", (F.coalesce(F.sum("_c").over(below), F.lit(0)) + 1).cast("int").alias("pe_rank")
+    )
+    joined = rows.join(ranks, ["sector", "pe"]).join(
+        medians.select("sector", F.col("median_pe").alias("sector_median_pe")), "sector", "left"
+    )
     return joined.select(
-        "ticker",
-        "sector",
-        "pe",
-        "sector_median_pe",
-        F.try_divide("pe", "sector_median_pe").alias("relative_pe"),
-        F.rank().over(w).cast("int").alias("pe_rank"),
+        "ticker", "sector", "pe", "sector_median_pe", F.try_divide("pe", "sector_median_pe").alias("relative_pe"), "pe_rank"
     )
 
 
