@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscreen.config import (
@@ -192,16 +192,22 @@ def quote_field_completeness(latest_quotes: DataFrame) -> DataFrame:
 
 
 def daily_last_quote(quotes: DataFrame) -> DataFrame:
-    """Each ticker's last snapshot of every UTC day with the day's snapshot count."""
-    snaps = distinct_snapshots(quotes).select(
-        "ticker", "fetched_at", utc_date("fetched_at").alias("day"),
-        nan_to_null("currentPrice").alias("price"), F.col("marketCap").alias("market_cap"),
-    )
-    per_day = Window.partitionBy("ticker", "day")
-    ranked = snaps.withColumn("snapshots", F.count(F.lit(1)).over(per_day).cast("int")).withColumn(
-        "_rn", F.row_number().over(per_day.orderBy(F.col("fetched_at").desc()))
+    """Each ticker's last snapshot of every UTC day with the day's snapshot count.
+
+    One hash aggregate per (ticker, day): price and market cap are taken with
+    ``max_by`` at the newest fetch time (rows sharing a fetch time are copies of
+    one snapshot), and copies count once. Every part combines map-side, so a
+    ticker polled all day long ships one partial row per map task instead of
+    sorting all of its snapshots in one task.
+    """
+    at = F.col("fetched_at")
+    daily = quotes.groupBy("ticker", utc_date("fetched_at").alias("day")).agg(
+        F.max(at).alias("fetched_at"),
+        F.max_by(nan_to_null("currentPrice"), at).alias("price"),
+        F.max_by(F.col("marketCap"), at).alias("market_cap"),
+        F.count_distinct(at).cast("int").alias("snapshots"),
     )
-    return ranked.where("_rn = 1").select("ticker", "day", "fetched_at", "price", "market_cap", "snapshots")
+    return daily.select("ticker", "day", "fetched_at", "price", "market_cap", "snapshots")
 
 
 def quote_price_changes(quotes: DataFrame) -> DataFrame:
