@@ -6,6 +6,9 @@ request id, so rewriting a request replaces whatever a stopped attempt left of
 it. Only after its rows are written are the chunk's request ids appended to the
 done log; a restart skips requests found there. A stop at any point therefore
 leaves every request either complete and logged, or to be rewritten in full.
+
+When the session names a checkpoint folder (``spark.checkpoint.dir``), the
+per-ticker reductions that every chunk joins are written there once per run.
 """
 
 from __future__ import annotations
@@ -55,6 +58,9 @@ def resume_requests(
         .collect()
     )
     parts = scorecard_parts(Sources.load(spark, data_dir))
+    if bounds and spark.sparkContext.getCheckpointDir():
+        # Every chunk scores against the same per-ticker reductions: write them once.
+        parts = parts.checkpointed()
     processed = 0
     for bound in bounds:
         if stop_after_chunks is not None and processed >= stop_after_chunks:

@@ -63,6 +63,15 @@ class ScorecardParts:
             .join(self.dividends.select("ticker", *DIVIDEND_COLUMNS), "ticker", "left")
         )
 
+    def checkpointed(self) -> ScorecardParts:
+        """The same parts, each written once to the session's checkpoint folder.
+
+        For jobs that score many batches against the same sources: every batch
+        then reads the per-ticker reductions instead of rescanning the raw
+        tables, and a lost executor costs a re-read, not a recomputation.
+        """
+        return ScorecardParts(*(getattr(self, n).checkpoint(eager=True) for n in self.__dataclass_fields__))
+
 
 def restrict_universe(src: Sources, universe: DataFrame) -> Sources:
     """Limit every source to the tickers of ``universe`` (a ``ticker`` column)."""
