@@ -1,4 +1,4 @@
-"""Corporate actions: dividend record, yearly dividends, payment runs and splits.
+"""Corporate actions: dividend record, yearly dividends, payment and growth runs, splits.
 
 Action tables grow with the number of companies, not with fetches; every
 reduction is a per-ticker aggregate with a map-side partial step.
@@ -74,6 +74,47 @@ def dividend_payment_runs(annual: DataFrame) -> DataFrame:
     )
 
 
+def dividend_growth_streaks(actions: DataFrame) -> DataFrame:
+    """Longest run of consecutive years in which the total cash dividend rose.
+
+    A year is a rise year when the ticker also paid in the calendar year before
+    and this year's total is strictly greater. Totals are summed as
+    ``decimal(20,6)``, so whether a year rose does not depend on the order in
+    which a task adds up the payments. A streak is a run of consecutive rise
+    years, counted in rises; the longest run wins, and the later one on a tie.
+    ``current_streak`` is the run ending at the last paying year (0 if that year
+    did not rise). Every paying ticker has a row, with 0 and NULLs when no year
+    rose. The window runs over one row per paying year of a ticker.
+    """
+    paid = actions.select(*ACTION_COLUMNS).distinct().where(F.col("dividends") > 0)
+    yearly = paid.groupBy("ticker", F.year("action_date").alias("year")).agg(
+        F.sum(F.col("dividends").cast("decimal(20,6)")).alias("_total")
+    )
+    by_year = Window.partitionBy("ticker").orderBy("year")
+    rise = (F.lag("year").over(by_year) == F.col("year") - 1) & (F.col("_total") > F.lag("_total").over(by_year))
+    rises = yearly.select("ticker", "year", rise.alias("_rise")).where("_rise")
+    runs = (
+        rises.withColumn("_island", F.col("year") - F.row_number().over(by_year))
+        .groupBy("ticker", "_island")
+        .agg(F.min("year").alias("_start"), F.max("year").alias("_end"), F.count(F.lit(1)).cast("int").alias("_len"))
+        .groupBy("ticker")
+        .agg(
+            F.max_by(F.struct("_len", "_start", "_end"), F.struct("_len", "_end")).alias("_best"),
+            F.max_by(F.struct("_len", "_end"), "_end").alias("_last_run"),
+        )
+    )
+    last = yearly.groupBy("ticker").agg(F.max("year").alias("last_paid_year"))
+    current = F.when(F.col("_last_run._end") == F.col("last_paid_year"), F.col("_last_run._len")).otherwise(F.lit(0))
+    return last.join(runs, "ticker", "left").select(
+        "ticker",
+        F.coalesce(F.col("_best._len"), F.lit(0)).alias("longest_streak"),
+        F.col("_best._start").alias("streak_start"),
+        F.col("_best._end").alias("streak_end"),
+        current.cast("int").alias("current_streak"),
+        "last_paid_year",
+    )
+
+
 def split_factor_history(actions: DataFrame) -> DataFrame:
     """Cumulative split factor after each split; splits on one date count together."""
     splits = actions.select(*ACTION_COLUMNS).distinct().where(F.col("stock_splits") > 0)

@@ -202,6 +202,26 @@ last AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY ticker ORDER
 SELECT b.ticker, b.run_len AS longest_run, b.run_start, b.run_end, l.run_end AS last_paid_year, l.run_len AS current_run
 FROM best b JOIN last l ON b.ticker = l.ticker"""
 
+DIVIDEND_GROWTH_STREAKS_SQL = """WITH a AS (SELECT DISTINCT ticker, action_date, dividends, stock_splits FROM dividend_actions),
+y AS (
+  SELECT ticker, CAST(year(action_date) AS INTEGER) AS year, sum(CAST(dividends AS DECIMAL(20, 6))) AS total
+  FROM a WHERE dividends > 0 GROUP BY 1, 2
+),
+f AS (
+  SELECT ticker, year,
+    coalesce(lag(year) OVER w = year - 1 AND total > lag(total) OVER w, false) AS rise
+  FROM y WINDOW w AS (PARTITION BY ticker ORDER BY year)
+),
+r AS (SELECT ticker, year, year - row_number() OVER (PARTITION BY ticker ORDER BY year) AS island FROM f WHERE rise),
+runs AS (SELECT ticker, min(year) AS s, max(year) AS e, CAST(count(*) AS INTEGER) AS n FROM r GROUP BY ticker, island),
+best AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY n DESC, e DESC) = 1),
+last AS (SELECT ticker, max(year) AS last_paid_year FROM y GROUP BY ticker)
+SELECT l.ticker, coalesce(b.n, 0) AS longest_streak, b.s AS streak_start, b.e AS streak_end,
+  coalesce(c.n, 0) AS current_streak, l.last_paid_year
+FROM last l
+LEFT JOIN best b ON b.ticker = l.ticker
+LEFT JOIN runs c ON c.ticker = l.ticker AND c.e = l.last_paid_year"""
+
 SPLIT_FACTOR_HISTORY_SQL = """WITH s AS (SELECT DISTINCT * FROM dividend_actions WHERE stock_splits > 0)
 SELECT DISTINCT a.ticker, a.action_date, a.stock_splits,
   (SELECT product(b.stock_splits) FROM s b WHERE b.ticker = a.ticker AND b.action_date <= a.action_date) AS cumulative_factor,
@@ -393,6 +413,7 @@ REPORT_SQL = {
     "ingest_screener_metrics": INGEST_SCREENER_METRICS_SQL,
     "ingest_dividend_actions": INGEST_DIVIDEND_ACTIONS_SQL,
     "dividend_payment_runs": DIVIDEND_PAYMENT_RUNS_SQL,
+    "dividend_growth_streaks": DIVIDEND_GROWTH_STREAKS_SQL,
     "split_factor_history": SPLIT_FACTOR_HISTORY_SQL,
     "daily_last_quote": DAILY_LAST_QUOTE_SQL,
     "quote_price_changes": QUOTE_PRICE_CHANGES_SQL,

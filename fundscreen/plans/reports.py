@@ -79,6 +79,11 @@ def dividend_payment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dividends.dividend_payment_runs(annual_dividends(spark, data_dir))
 
 
+def dividend_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the longest and the current run of years of rising total cash dividend."""
+    return dividends.dividend_growth_streaks(read_landed(spark, data_dir, "dividend_actions"))
+
+
 def split_factor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dividends.split_factor_history(read_landed(spark, data_dir, "dividend_actions"))
 
