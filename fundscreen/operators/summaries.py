@@ -105,6 +105,27 @@ def sector_top_scores(card: DataFrame, k: int = 5) -> DataFrame:
     return top.select("sector", "rank", "ticker", "test_points", "margin_of_safety")
 
 
+def sector_value_screen(card: DataFrame, min_points: int = 8) -> DataFrame:
+    """Per sector, the tickers that meet the preconditions and score ``min_points`` or more.
+
+    Each sector's passing tickers are ranked by margin of safety (highest first,
+    NULL last, then ticker); a missing sector is a group of its own. The window
+    runs over scorecard rows, one per listed company, after the screen.
+    """
+    passing = card.where(F.col("preconditions") & (F.col("test_points") >= min_points))
+    w = Window.partitionBy("sector").orderBy(F.col("margin_of_safety").desc_nulls_last(), F.col("ticker").asc())
+    return passing.select(
+        "sector",
+        F.row_number().over(w).alias("rank"),
+        "ticker",
+        "company",
+        "test_points",
+        "margin_of_safety",
+        "price",
+        "max_entry_price",
+    )
+
+
 def dividend_yield_leaders(fundamentals: DataFrame, k: int = 10) -> DataFrame:
     rows = fundamentals.where(F.col("country").isNotNull() & (F.col("dividend_yield_pct") > 0))
     order = [F.col("dividend_yield_pct").desc(), F.col("ticker").asc()]

@@ -116,6 +116,11 @@ def sector_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.sector_top_scores(market_scorecard(spark, data_dir))
 
 
+def sector_value_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector, the tickers passing the preconditions with eight points or more."""
+    return summaries.sector_value_screen(market_scorecard(spark, data_dir))
+
+
 def market_cap_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.market_cap_buckets(market_scorecard(spark, data_dir))
 

@@ -370,6 +370,12 @@ SELECT sector, CAST(row_number() OVER (PARTITION BY sector ORDER BY test_points
 FROM card WHERE sector IS NOT NULL
 QUALIFY rank <= 5"""
 
+SECTOR_VALUE_SCREEN_SQL = f"""WITH {_CARD}
+SELECT sector,
+  CAST(row_number() OVER (PARTITION BY sector ORDER BY margin_of_safety DESC NULLS LAST, ticker) AS INTEGER) AS rank,
+  ticker, company, test_points, margin_of_safety, price, max_entry_price
+FROM card WHERE preconditions AND test_points >= 8"""
+
 MARKET_CAP_BUCKETS_SQL = f"""WITH {_CARD}
 SELECT country, CAST(floor(log10(market_cap_bn)) AS INTEGER) AS bucket, count(*) AS tickers, avg(test_points) AS avg_points,
   max(test_points) AS max_points
@@ -430,6 +436,7 @@ REPORT_SQL = {
     "rule_pass_counts": RULE_PASS_COUNTS_SQL,
     "top_margin_of_safety": TOP_MARGIN_OF_SAFETY_SQL,
     "sector_top_scores": SECTOR_TOP_SCORES_SQL,
+    "sector_value_screen": SECTOR_VALUE_SCREEN_SQL,
     "market_cap_buckets": MARKET_CAP_BUCKETS_SQL,
     "entry_price_candidates": ENTRY_PRICE_CANDIDATES_SQL,
     "dividend_yield_leaders": DIVIDEND_YIELD_LEADERS_SQL,
