@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscreen.operators.latest import newest_row
 from fundscreen.operators.sequences import grouped_median
 from fundscreen.operators.valuation import RULE_COLUMNS
 
@@ -206,3 +207,37 @@ def missing_data_points(strict: DataFrame, compat: DataFrame) -> DataFrame:
         .where(F.col("compat_points") > F.col("strict_points"))
         .select("ticker", "strict_points", "compat_points", (F.col("compat_points") - F.col("strict_points")).alias("gap"))
     )
+
+
+def run_drift(history: DataFrame, key: str, run_col: str, columns: list[str]) -> DataFrame:
+    """Per key, the columns whose value changed between its two newest runs.
+
+    ``history`` holds one row per key and run, where a run is a distinct value of
+    ``run_col``; rows repeating a (key, run) pair are copies of one another, as
+    when a run is appended twice. Values are compared NULL-safely in the order
+    of ``columns``. A key seen in one run only has NULL ``previous_run``,
+    ``changed_columns`` and ``changes``.
+
+    Copies collapse and the two newest runs per key are picked with ranking
+    filters, which Spark cuts short on both sides of the shuffle; the two runs
+    then meet in a join on the key with one row per key on each side.
+    """
+    runs = newest_row(history, [key, run_col], [run_col])
+    ordered = Window.partitionBy(key).orderBy(F.col(run_col).desc())
+    per_run = runs.withColumn("_rk", F.row_number().over(ordered)).where(F.col("_rk") <= 2)
+    cols = [c for c in columns if c not in (key, run_col)]
+    new = per_run.where(F.col("_rk") == 1).select(key, F.col(run_col).alias("newest_run"), *[F.col(c).alias(f"_n_{c}") for c in cols])
+    old = per_run.where(F.col("_rk") == 2).select(key, F.col(run_col).alias("previous_run"), *[F.col(c).alias(f"_o_{c}") for c in cols])
+    joined = new.join(old, key, "left")
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(f"_n_{c}").eqNullSafe(F.col(f"_o_{c}")), F.lit(c)) for c in cols])
+    )
+    listed = F.when(F.col("previous_run").isNotNull(), changed)
+    return joined.select(
+        key,
+        "newest_run",
+        "previous_run",
+        listed.alias("changed_columns"),
+        F.size(listed).cast("int").alias("changes"),
+    )
+

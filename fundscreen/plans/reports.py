@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscreen.config import BALANCE_ITEMS, INCOME_ITEMS
-from fundscreen.operators import dividends, earnings, models, quality, quotes, sketches, statements
+from fundscreen.operators import dividends, earnings, models, quality, quotes, sketches, statements, summaries
 from fundscreen.plans.market import fundamentals_table, newest_elements, eps_history, market_scorecard
+from fundscreen.plans.scorecard import SCORECARD_COLUMNS
 from fundscreen.sources.landed import read_landed
+from fundscreen.sources.sinks import read_scorecard_history
 
 
 def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
@@ -144,3 +146,14 @@ def eps_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_pass_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.screen_pass_classifier(market_scorecard(spark, data_dir))
+
+
+def scorecard_drift(spark: SparkSession, history_folder: str) -> DataFrame:
+    """Per ticker, the scorecard columns that changed between its two newest runs.
+
+    ``history_folder`` is a Parquet folder that scorecard runs were appended to;
+    a run is identified by its ``last_update`` time.
+    """
+    history = read_scorecard_history(spark, history_folder)
+    return summaries.run_drift(history, "ticker", "last_update", SCORECARD_COLUMNS)
+
