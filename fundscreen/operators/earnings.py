@@ -98,26 +98,44 @@ def eps_history(newest_elements: DataFrame, year: int) -> DataFrame:
     )
 
 
-def eps_slots_by_year(yearly: DataFrame, wanted: DataFrame) -> DataFrame:
-    """EPS slots of each wanted (ticker, as_of_year) pair.
-
-    Each yearly EPS row is copied to the ten as-of years whose window holds it,
-    then matched with the wanted pairs by an equi-join and spread over slots.
-    Pairs without any EPS in their window get no row.
-    """
-    spread = yearly.select(
+def _spread_over_as_of_years(yearly: DataFrame) -> DataFrame:
+    """Each yearly EPS row copied to the ten as-of years whose window holds it."""
+    return yearly.select(
         "ticker",
         "fiscal_year",
         "eps",
         F.explode(F.sequence(F.col("fiscal_year"), F.col("fiscal_year") + EPS_SLOTS - 1)).alias("as_of_year"),
     )
-    matched = spread.join(wanted.select("ticker", "as_of_year").distinct(), ["ticker", "as_of_year"], "left_semi")
+
+
+def _slots(spread: DataFrame) -> DataFrame:
     offset = F.col("as_of_year") - F.col("fiscal_year")
-    return matched.groupBy("ticker", "as_of_year").agg(
+    return spread.groupBy("ticker", "as_of_year").agg(
         *[r2(F.max(F.when(offset == n, F.col("eps")))).alias(SLOT_COLUMNS[n]) for n in range(EPS_SLOTS)]
     )
 
 
+def eps_slots_by_year(yearly: DataFrame, wanted: DataFrame) -> DataFrame:
+    """EPS slots of each wanted (ticker, as_of_year) pair.
+
+    Each yearly EPS row is copied to the ten as-of years whose window holds it,
+    then matched with the wanted pairs by an equi-join and spread over slots.
+    Pairs without any EPS in their window get no row.
+    """
+    spread = _spread_over_as_of_years(yearly)
+    return _slots(spread.join(wanted.select("ticker", "as_of_year").distinct(), ["ticker", "as_of_year"], "left_semi"))
+
+
+def eps_slots_for_years(yearly: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """EPS slots of every ticker for each as-of year from ``first_year`` to ``last_year``.
+
+    As ``eps_slots_by_year``, with the wanted years given as a range, so no
+    pair table is joined. (ticker, year) pairs without EPS get no row.
+    """
+    spread = _spread_over_as_of_years(yearly)
+    return _slots(spread.where(F.col("as_of_year").between(first_year, last_year)))
+
+
 def eps_yearly_trends(yearly: DataFrame) -> DataFrame:
     """Yearly EPS with year-on-year change and a three-year average.
 

@@ -138,5 +138,23 @@ def scorecard_for_years(
     return score(rows, F.col("as_of_year"), config, missing).select("as_of_year", *SCORECARD_COLUMNS)
 
 
+def scorecard_for_year_range(
+    parts: ScorecardParts,
+    first_year: int,
+    last_year: int,
+    config: ScreenConfig = DEFAULT_CONFIG,
+    missing: str = STRICT,
+) -> DataFrame:
+    """Scorecards of every quoted ticker for each as-of year from ``first_year`` to ``last_year``.
+
+    Each base row is copied once per year of the range, with no join against a
+    pair table, and meets its EPS slots in one equi-join on (ticker, year).
+    """
+    slots = earnings.eps_slots_for_years(earnings.yearly_eps(parts.elements), first_year, last_year)
+    years = F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
+    rows = parts.base().select("*", years.alias("as_of_year")).join(slots, ["ticker", "as_of_year"], "left")
+    return score(rows, F.col("as_of_year"), config, missing).select("as_of_year", *SCORECARD_COLUMNS)
+
+
 def compat_scorecard_from(src: Sources, year: int = DEFAULT_AS_OF_YEAR, run_ts: str | Column = DEFAULT_RUN_TS) -> DataFrame:
     return market_scorecard_from(src, year, run_ts, missing=COMPAT)
