@@ -43,32 +43,39 @@ def _mean_of_slots(slots: tuple[int, ...]) -> Column:
     return total / F.lit(float(len(slots)))
 
 
-def with_valuation(df: DataFrame, config: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add the seven valuation columns; needs eps_y0..eps_y9, eps_ttm and price."""
-    step1 = df.withColumns(
-        {
-            "recent_eps_avg": r2(_mean_of_slots(config.recent_slots)),
-            "older_eps_avg": r2(_mean_of_slots(config.older_slots)),
-        }
-    )
-    step2 = step1.withColumn("growth", r2(F.col("recent_eps_avg") - F.col("older_eps_avg")))
-    step3 = step2.withColumn("growth_pct", r2(F.try_divide(F.col("growth") * F.lit(100.0), F.col("older_eps_avg"))))
+def valuation_columns(config: ScreenConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """The seven valuation columns as expressions over eps_y0..eps_y9, eps_ttm and price.
+
+    Each step reads the rounded result of the one before; the steps are
+    composed here as expressions so that one projection adds all seven.
+    """
+    recent = r2(_mean_of_slots(config.recent_slots))
+    older = r2(_mean_of_slots(config.older_slots))
+    growth = r2(recent - older)
+    growth_pct = r2(F.try_divide(growth * F.lit(100.0), older))
     multiple = F.lit(config.base_pe) + F.lit(config.growth_factor) * (
-        (F.col("growth_pct") - F.lit(config.growth_offset)) * F.lit(config.growth_scale)
+        (growth_pct - F.lit(config.growth_offset)) * F.lit(config.growth_scale)
     )
-    step4 = step3.withColumn("intrinsic_value", r2(F.col("eps_y0") * multiple))
+    value = r2(F.col("eps_y0") * multiple)
     entry = F.col("eps_ttm") * F.lit(config.entry_pe)
-    value = F.col("intrinsic_value")
-    return step4.withColumns(
-        {
-            "margin_of_safety": r2(F.try_divide(value, F.col("price"))),
-            "max_entry_price": r2(
-                F.when(F.col("eps_ttm").isNull() | value.isNull(), F.lit(None).cast("double"))
-                .when(entry < value, entry)
-                .otherwise(value)
-            ),
-        }
-    )
+    return {
+        "recent_eps_avg": recent,
+        "older_eps_avg": older,
+        "growth": growth,
+        "growth_pct": growth_pct,
+        "intrinsic_value": value,
+        "margin_of_safety": r2(F.try_divide(value, F.col("price"))),
+        "max_entry_price": r2(
+            F.when(F.col("eps_ttm").isNull() | value.isNull(), F.lit(None).cast("double"))
+            .when(entry < value, entry)
+            .otherwise(value)
+        ),
+    }
+
+
+def with_valuation(df: DataFrame, config: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add the seven valuation columns; needs eps_y0..eps_y9, eps_ttm and price."""
+    return df.withColumns(valuation_columns(config))
 
 
 def with_rules(df: DataFrame, year: Column, config: ScreenConfig = DEFAULT_CONFIG, missing: str = STRICT) -> DataFrame:
@@ -97,8 +104,9 @@ def with_rules(df: DataFrame, year: Column, config: ScreenConfig = DEFAULT_CONFI
         "test7": F.col("price_to_assets") < config.max_price_to_assets,
         "test8": F.col("margin_of_safety") > config.min_margin_of_safety,
     }
-    scored = df.withColumn("preconditions", preconditions(config)).withColumns(rules)
-    return scored.withColumn("test_points", count_true(*[F.col(c) for c in RULE_COLUMNS]))
+    return df.withColumns(
+        {"preconditions": preconditions(config), **rules, "test_points": count_true(*[rules[c] for c in RULE_COLUMNS])}
+    )
 
 
 GAP_COLUMNS = [
@@ -120,8 +128,8 @@ def score(df: DataFrame, year: Column, config: ScreenConfig = DEFAULT_CONFIG, mi
         df = df.withColumns({c: F.coalesce(F.col(c), nan) for c in GAP_COLUMNS})
         nca = F.col("current_assets_m") - F.col("current_liabilities_m")
         df = df.withColumn("net_current_assets_m", F.coalesce(nca, nan))
-    df = df.withColumn("net_current_assets_m", r2("net_current_assets_m"))
-    out = with_rules(with_valuation(df, config), year, config, missing)
+    valued = df.withColumns({"net_current_assets_m": r2("net_current_assets_m"), **valuation_columns(config)})
+    out = with_rules(valued, year, config, missing)
     if missing == COMPAT:
         back = [*GAP_COLUMNS, "net_current_assets_m", *VALUATION_COLUMNS]
         out = out.withColumns({c: nan_to_null(c) for c in back})
