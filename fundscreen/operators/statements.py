@@ -81,17 +81,29 @@ def latest_balance_items(balance: DataFrame) -> DataFrame:
 
 
 def statement_item_pivot(curated_income: DataFrame, curated_balance: DataFrame) -> DataFrame:
-    """One wide row of key curated line items per (ticker, period)."""
+    """One wide row of key curated line items per (ticker, period) present in either statement.
+
+    The row set is the distinct (ticker, period_end) pairs of both statements,
+    whatever their items. The values are pivoted from the wanted items only: the
+    item filter sits on a grouping column of the merge, so Spark applies it
+    before the merge, at the Parquet scan, and only those items are shuffled.
+    """
+    keys = ["ticker", "period_end"]
 
     def wide(curated: DataFrame, items: Mapping[str, str]) -> DataFrame:
         return (
-            curated.groupBy("ticker", "period_end")
+            curated.where(F.col("item").isin(*items.values()))
+            .groupBy(*keys)
             .agg(*[F.max(F.when(F.col("item") == label, F.col("value"))).alias(name) for name, label in items.items()])
         )
 
-    return wide(curated_income, PIVOT_INCOME_ITEMS).join(
-        wide(curated_balance, PIVOT_BALANCE_ITEMS), ["ticker", "period_end"], "full"
-    ).select("ticker", "period_end", *PIVOT_INCOME_ITEMS, *PIVOT_BALANCE_ITEMS)
+    # Distinct pairs per side first, so Spark drops the merge and reads two columns.
+    pairs = curated_income.select(*keys).distinct().union(curated_balance.select(*keys).distinct()).distinct()
+    return (
+        pairs.join(wide(curated_income, PIVOT_INCOME_ITEMS), keys, "left")
+        .join(wide(curated_balance, PIVOT_BALANCE_ITEMS), keys, "left")
+        .select(*keys, *PIVOT_INCOME_ITEMS, *PIVOT_BALANCE_ITEMS)
+    )
 
 
 def statement_ratios_by_period(pivot: DataFrame) -> DataFrame:
