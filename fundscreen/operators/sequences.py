@@ -42,14 +42,18 @@ def with_previous(
     fields = F.struct(*[F.col(c) for c in [*order, *carry]])
     tagged = df.withColumn("_b", _time_bucket(F.col(time_col), bucket_hours))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(*order)
-    tagged = tagged.withColumn("_prev_in", F.lag(fields).over(in_bucket))
-    last = tagged.groupBy(*keys, "_b").agg(F.max(fields).alias("_last"))
+    # The row without a successor in its bucket is the bucket's last row; it is
+    # flagged in the same window pass, so no separate aggregate is needed.
+    tagged = tagged.withColumns(
+        {"_prev_in": F.lag(fields).over(in_bucket), "_is_last": F.lead(F.lit(1)).over(in_bucket).isNull()}
+    )
+    last = tagged.where("_is_last").select(*keys, "_b", fields.alias("_last"))
     by_bucket = Window.partitionBy(*keys).orderBy("_b")
     carried = last.select(*keys, "_b", F.lag("_last").over(by_bucket).alias("_prev_bucket"))
     return (
         tagged.join(carried, [*keys, "_b"], "left")
         .withColumn("_prev", F.coalesce("_prev_in", "_prev_bucket"))
-        .drop("_b", "_prev_in", "_prev_bucket")
+        .drop("_b", "_prev_in", "_is_last", "_prev_bucket")
     )
 
 
