@@ -22,7 +22,7 @@ from fundscreen.functions.columns import (
     utc_timestamp,
 )
 from fundscreen.operators.latest import newest_row
-from fundscreen.operators.sequences import grouped_median, with_previous
+from fundscreen.operators.sequences import grouped_median, with_previous, written_once
 from fundscreen.sources.schemas import QUOTE_COLUMNS, QUOTE_DOUBLE_COLUMNS, QUOTE_PAYLOAD_FIELDS
 
 REQUIRED_QUOTE_FIELDS = ["shortName", "sectorDisp", "industryDisp", "country", "trailingEps", "currentPrice"]
@@ -230,11 +230,15 @@ def fetch_intervals(quotes: DataFrame) -> DataFrame:
     """Fetch count, first and last fetch, and the largest and median gap in hours.
 
     Gaps come from the bucketed previous-fetch lookup and the median from the
-    exact split median, so no task holds all fetches of one ticker.
+    exact split median, so no task holds all fetches of one ticker. The gap
+    table is read by several branches, so it is written once to the session's
+    checkpoint folder when one is set.
     """
     fetches = quotes.select("ticker", "fetched_at").distinct()
-    gaps = with_previous(fetches, ["ticker"], "fetched_at", []).select(
-        "ticker", "fetched_at", hours_between(F.col("fetched_at"), F.col("_prev.fetched_at")).alias("gap")
+    gaps = written_once(
+        with_previous(fetches, ["ticker"], "fetched_at", []).select(
+            "ticker", "fetched_at", hours_between(F.col("fetched_at"), F.col("_prev.fetched_at")).alias("gap")
+        )
     )
     summary = gaps.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("fetches"),

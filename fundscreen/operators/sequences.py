@@ -23,6 +23,20 @@ def _time_bucket(ts: Column, hours: int) -> Column:
     return ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long")
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder, when the session names one.
+
+    For intermediate tables that a plan reads in several branches with
+    different column sets, where Spark cannot reuse one exchange for all of
+    them: the branches then read the written table instead of each
+    recomputing it, and its lineage is cut. Without a checkpoint folder the
+    table is recomputed per branch.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
