@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscreen.operators.latest import newest_row
-from fundscreen.operators.sequences import grouped_median
+from fundscreen.operators.sequences import grouped_median, written_once
 from fundscreen.operators.valuation import RULE_COLUMNS
 
 RULE_REPORT_COLUMNS = ["preconditions", *RULE_COLUMNS]
@@ -140,7 +140,8 @@ def sector_pe_medians(fundamentals: DataFrame) -> DataFrame:
     A sector holds a large share of all tickers, so the medians use the exact
     split median rather than collecting a sector's values in one task.
     """
-    rows = fundamentals.where(F.col("sector").isNotNull())
+    # Medians and counts read these per-ticker values in several branches: write them once.
+    rows = written_once(fundamentals.where(F.col("sector").isNotNull()).select("sector", "pe", "pb"))
     pe = rows.select("sector", F.when(F.col("pe") > 0, F.col("pe")).alias("v"))
     pb = rows.select("sector", F.when(F.col("pb") > 0, F.col("pb")).alias("v"))
     counts = rows.groupBy("sector").agg(

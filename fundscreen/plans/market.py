@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundscreen.config import DEFAULT_AS_OF_YEAR, DEFAULT_RUN_TS
 from fundscreen.operators import earnings, quotes, statements, summaries
 from fundscreen.operators.dividends import dividend_record as _dividend_record
+from fundscreen.operators.sequences import written_once
 from fundscreen.operators.valuation import COMPAT, RULE_COLUMNS, VALUATION_COLUMNS
 from fundscreen.plans.scorecard import build_scorecard, scorecard_parts
 from fundscreen.sources.landed import Sources, read_landed
@@ -134,7 +135,8 @@ def sector_pe_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_pe(spark: SparkSession, data_dir: str) -> DataFrame:
-    fundamentals = fundamentals_table(spark, data_dir)
+    # Ranks and sector medians both read these per-ticker values: write them once.
+    fundamentals = written_once(fundamentals_table(spark, data_dir).select("ticker", "sector", "pe", "pb"))
     return summaries.relative_pe(fundamentals, summaries.sector_pe_medians(fundamentals))
 
 
