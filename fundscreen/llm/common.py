@@ -40,3 +40,17 @@ def with_rows(docs: DataFrame, **columns: Column) -> DataFrame:
     """All columns of ``docs`` packed into one column ``row`` beside the named ones, so that
     working columns never clash with columns of the input. ``select("row.*")`` unpacks them."""
     return docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in columns.items()))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, id_column: str, text_column: str) -> DataFrame:
+    """(text, label) of about ``rows`` labelled documents, chosen by the hash of their id.
+
+    Only the chosen labels are broadcast, at most twice ``rows`` of them. Rows without an id
+    or a label are left out; of repeated labels of one id the largest counts.
+    """
+    known = labels.where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
+    share = rows / max(known.count(), rows)
+    chosen = known.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < round(share * 1_000_000))
+    small = chosen.groupBy(F.col(id_column).alias("id")).agg(F.max(label).cast("int").alias("label")).limit(2 * rows)
+    texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
+    return texts.join(F.broadcast(small), "id").select("text", "label")

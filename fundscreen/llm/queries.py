@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscreen.llm import byte_bpe, exact_dedup, ngram_model, packing, simhash, token_files
+from fundscreen.llm import (
+    byte_bpe, exact_dedup, fertility, language_id, ngram_model, packing, quality_classifier, simhash, token_files, toxicity,
+)
 from fundscreen.llm.common import fold, new_folder, read_table
 from fundscreen.llm.tokens import tokenizer_file
 
@@ -47,3 +49,34 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of four fifths of them."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold("doc_id", 5) == 0
+    score = toxicity.toxicity_score(docs.select("doc_id", "text"), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labels of three quarters of them."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold("doc_id", 4) == 2
+    score = quality_classifier.quality_score(docs.select("doc_id", "text"), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality_classifier.GOOD).cast("int"))
+
+
+def tokenizer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word counts and whether a public tokenizer finds it ordinary."""
+    return fertility.judge_texts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), F.col("lang"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learnt from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    found = language_id.language_of(docs.select("doc_id", "text"), docs.where(~held_out).select("doc_id", "lang"))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
