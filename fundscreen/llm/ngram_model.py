@@ -6,7 +6,7 @@ by asking for level 1, 2, ... until the filter says no.
 
 The filter is broadcast, so its size is bounded: counts are kept down to a fixed share of
 the training text (one in ``KEPT_SHARE`` tokens; a single occurrence in smaller corpora), of
-which there can be no more than that many, and the filter has at most 2 ** 30 bits.
+which there can be no more than that many, and the filter has at most 2 ** 29 bits.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,37 +23,81 @@ from fundscreen.llm.common import text_or_empty, written
 #: The token after the last word of every text, and the context of its first word.
 END = 0
 KEPT_SHARE = 1 << 27
-FILTER_BITS = 1 << 30
+FILTER_BITS = 1 << 29
 BITS_PER_TOKEN = 16
-PROBES = 4
+PROBES = 3
 #: Levels per doubling of a count.
 STEPS = 2
 #: Weight of the word's own frequency beside its frequency after the word before.
 OWN_WEIGHT = 0.9
 #: Words at least this frequent are looked up in a broadcast table of at most so many rows.
 FREQUENT_SHARE = 1 << 19
-TOKENS_AT_ONCE = 1 << 20
+#: Tokens held at once while counting, and while scoring.
+COUNTED_AT_ONCE = 1 << 20
+SCORED_AT_ONCE = 1 << 18
+#: Grams are told apart by so many bytes of their hash.
+KEY_BYTES = 6
 PAIR_SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """64-bit hashes of a text's words, ASCII letters lower-cased, and ``END``."""
-    words = text.encode().lower().split()
-    out = np.fromiter(map(xxhash.xxh64_intdigest, words), "u8", len(words))
-    return np.append(out, np.uint64(END))
+def hash_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random number for each byte, and the powers of an odd number and of its inverse."""
+    draw = np.random.default_rng(20)
+    of_byte = draw.integers(1, 2**63, 256, "u8")
+    base = int(draw.integers(1, 2**63)) | 1
+    powers = [np.cumprod(np.array([1, *[x] * (POWERS - 1)], "u8"), dtype="u8") for x in (base, pow(base, -1, 2**64))]
+    return of_byte, *powers
 
 
-def token_chunks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of whole texts as one token array, with the token counts of the texts."""
-    held, size = [], 0
-    for text in texts:
-        held.append(word_hashes(text))
-        size += len(held[-1])
-        if size >= TOKENS_AT_ONCE:
-            yield np.concatenate(held), np.array([len(h) for h in held])
-            held, size = [], 0
-    if held:
-        yield np.concatenate(held), np.array([len(h) for h in held])
+POWERS = 1 << 16
+HASHED_AT_ONCE = POWERS // 2
+OF_BYTE, POWER, INVERSE = hash_tables()
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``data`` begin, and their 64-bit hashes.
+
+    The hash of a word is a polynomial in its bytes, taken as the difference of two prefix
+    sums, so all words are hashed at once. The table of powers starts anew every ``POWERS``
+    bytes; the few words that lie across such a place are summed up on their own.
+    """
+    codes = np.frombuffer(data, "u1")
+    edges = np.diff(SPACES[codes].astype("i1"), prepend=1, append=1)
+    starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    power, inverse = POWER[: len(codes)], INVERSE[starts & (POWERS - 1)]
+    if len(codes) > POWERS:
+        power = np.resize(POWER, len(codes))
+    sums = np.zeros(len(codes) + 1, "u8")
+    np.cumsum(OF_BYTE[codes] * power, out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverse
+    for i in np.flatnonzero(starts // POWERS != (ends - 1) // POWERS):
+        word = codes[starts[i] : ends[i]]
+        hashes[i] = np.sum(OF_BYTE[word] * POWER[np.arange(len(word)) & (POWERS - 1)], dtype="u8")
+    return starts, mixed(hashes)
+
+
+def text_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes of all texts in one array, ``END`` after each text, and the texts' token counts."""
+    starts, hashes = word_hashes(b"\n".join(texts))
+    limits = np.cumsum([len(t) + 1 for t in texts])
+    words_before = np.searchsorted(starts, limits)
+    return np.insert(hashes, words_before, np.uint64(END)), np.diff(words_before, prepend=0) + 1
+
+
+def token_chunks(texts: pd.Series, tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of whole texts with about so many tokens; texts are hashed in groups that fit a CPU's cache."""
+    group, size, done, count = [], 0, [], 0
+    for i, text in enumerate(texts, 1):
+        group.append(text.encode().lower())
+        size += len(group[-1]) + 1
+        if size >= HASHED_AT_ONCE or i == len(texts):
+            done.append(text_tokens(group))
+            count += len(done[-1][0])
+            group, size = [], 0
+        if done and not group and (count >= tokens or i == len(texts)):
+            yield tuple(np.concatenate(part) for part in zip(*done))
+            done, count = [], 0
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
@@ -66,25 +109,34 @@ def mixed(keys: np.ndarray) -> np.ndarray:
 def pairs(tokens: np.ndarray) -> np.ndarray:
     """A key for each token together with the one before it."""
     before = np.concatenate([np.array([END], "u8"), tokens[:-1]])
-    return mixed(before * PAIR_SEED + tokens + np.uint64(1))
+    return short(mixed(before * PAIR_SEED + tokens + np.uint64(1)))
 
 
-def counted(keys: np.ndarray) -> pd.DataFrame:
-    distinct, counts = np.unique(keys, return_counts=True)
-    return pd.DataFrame({"key": distinct.view("i8"), "n": counts})
+def short(keys: np.ndarray) -> np.ndarray:
+    return keys & np.uint64(2 ** (8 * KEY_BYTES) - 1)
 
 
 def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for tokens, _ in token_chunks(batch["text"]):
-            yield counted(tokens)
+        for tokens, _ in token_chunks(batch["text"], COUNTED_AT_ONCE):
+            distinct, counts = np.unique(tokens, return_counts=True)
+            yield pd.DataFrame({"key": distinct.view("i8"), "n": counts})
 
 
-def gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for tokens, _ in token_chunks(batch["text"]):
-            yield counted(mixed(tokens))
-            yield counted(pairs(tokens))
+def packed_counts(keys: np.ndarray, counts: np.ndarray, segments: int) -> pd.DataFrame:
+    """One row per segment of the filter: its keys and their counts as bytes."""
+    segment = (keys % np.uint64(segments)).astype("i4")
+    order = np.argsort(segment, kind="stable")
+    edges = np.searchsorted(segment[order], np.arange(segments + 1))
+    keys, counts = keys[order].astype("<u8").view("u1").reshape(-1, 8)[:, :KEY_BYTES], counts[order].astype("<u4")
+    rows = [(i, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+    return pd.DataFrame(rows, columns=["segment", "keys", "counts"])
+
+
+def unpacked(keys: bytes) -> np.ndarray:
+    out = np.zeros((len(keys) // KEY_BYTES, 8), "u1")
+    out[:, :KEY_BYTES] = np.frombuffer(keys, "u1").reshape(-1, KEY_BYTES)
+    return out.view("<u8").ravel()
 
 
 def level_values(least: float) -> np.ndarray:
@@ -121,33 +173,39 @@ class CountFilter:
         return self.values[levels]
 
 
-def build_filter(training: DataFrame, tokens: int) -> CountFilter:
-    """Every task counts the grams of some segments and sets their bits; the driver joins the segments."""
+def build_filter(training: DataFrame, words: DataFrame, tokens: int) -> CountFilter:
+    """Every task sums up the counts of some segments' grams and sets their bits; the driver joins the segments."""
     segments = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(FILTER_BITS, max(tokens, 64) * BITS_PER_TOKEN)
     segment_bits = max(64, wanted // segments // 64 * 64)
     least = max(1.0, tokens / KEPT_SHARE)
 
+    def pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk, _ in token_chunks(batch["text"], COUNTED_AT_ONCE):
+                yield packed_counts(*np.unique(pairs(chunk), return_counts=True), segments)
+
+    def single_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = np.minimum(batch["n"].to_numpy(), 2**32 - 1)
+            yield packed_counts(short(batch["key"].to_numpy("i8").view("u8")), counts, segments)
+
     def segment(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, inverse = np.unique(rows["key"].to_numpy("i8"), return_inverse=True)
-        counts = np.bincount(inverse, rows["n"])
+        keys, inverse = np.unique(np.concatenate([unpacked(k) for k in rows["keys"]]), return_inverse=True)
+        counts = np.bincount(inverse, np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]]))
         kept = counts >= least
-        keys, levels = keys[kept].view("u8"), 1 + np.floor(STEPS * np.log2(counts[kept] / least) + 1e-9).astype("i8")
-        bits = np.zeros(segment_bits // 8, "u1")
+        keys, levels = keys[kept], 1 + np.floor(STEPS * np.log2(counts[kept] / least) + 1e-9).astype("i8")
+        bits = np.zeros(segment_bits, bool)
         for level in range(1, levels.max(initial=0) + 1):
             own = keys[levels >= level]
             for probe in range(PROBES):
-                at = positions(own, level, probe, 1, segment_bits)
-                np.bitwise_or.at(bits, at >> np.uint64(3), np.left_shift(1, (at & np.uint64(7)).astype("u1"), dtype="u1"))
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [bits.tobytes()]})
-
-    # Keys are unsigned; Spark's remainder is taken of the two halves.
-    high, low = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))
-    own = F.pmod(F.pmod(high, F.lit(segments)) * (2**32 % segments) + low, F.lit(segments)).cast("int")
-    grams = training.mapInPandas(gram_counts, "key long, n long").withColumn("segment", own)
-    built = grams.groupBy("segment").applyInPandas(segment, "segment int, bits binary")
+                bits[positions(own, level, probe, 1, segment_bits)] = True
+        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    packed = "segment int, keys binary, counts binary"
+    grams = training.mapInPandas(pair_counts, packed).unionAll(words.mapInPandas(single_counts, packed))
     filled = bytearray(segments * segment_bits // 8)
-    for row in built.toLocalIterator():
+    for row in grams.groupBy("segment").applyInPandas(segment, "segment int, bits binary").collect():
         filled[row.segment * segment_bits // 8 : (row.segment + 1) * segment_bits // 8] = row.bits
     return CountFilter(bytes(filled), segments, segment_bits, least)
 
@@ -173,13 +231,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     common = words.where(F.col("n") >= total / FREQUENT_SHARE).toArrow()
     keys = common["key"].to_numpy().view("u8")
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((keys[order], common["n"].to_numpy()[order], build_filter(training, total)))
+    shared = spark.sparkContext.broadcast((keys[order], common["n"].to_numpy()[order], build_filter(training, words, total)))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, counts, model = shared.value
         for batch in batches:
             done = 0
-            for tokens, lengths in token_chunks(batch["text"]):
+            for tokens, lengths in token_chunks(batch["text"], SCORED_AT_ONCE):
                 rows = batch.iloc[done : done + len(lengths)]
                 done += len(lengths)
                 starts = np.cumsum(lengths) - lengths
@@ -191,9 +249,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                 exact = np.where(found, counts[at] if len(known) else 0, 0)
                 logs = np.where(found, np.log10((exact + 0.5) / max(size, 0.5)), 0.0)
 
-                own = model.counts(mixed(distinct_tokens))[inverse]
+                own = model.counts(short(distinct_tokens))[inverse]
                 alone = (own + 0.5) / max(size, 0.5)
-                before = np.concatenate([model.counts(mixed(np.array([END], "u8"))), own[:-1]])
+                before = np.concatenate([model.counts(np.array([END], "u8")), own[:-1]])
                 together = np.minimum(model.counts(pairs(tokens)), before)
                 mix = OWN_WEIGHT * alone + (1 - OWN_WEIGHT) * together / np.maximum(before, 1)
                 score = np.log10(np.where(before > 0, mix, alone))
