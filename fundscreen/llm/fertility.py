@@ -3,7 +3,7 @@
 A vocabulary learnt on ordinary text cuts ordinary text into few, varied tokens. Unusual
 spelling, symbols and markup need more tokens, bytes in place of pieces, or the same pieces
 over and over. Characters per token, the share of byte tokens and the entropy of the tokens
-are compared with bands for texts of the same language and about the same length: far
+are compared with bands for texts of the same language and about as many words: far
 outside the middle half of them, a text is rejected.
 """
 
@@ -27,7 +27,7 @@ REPEAT_WINDOW = 3
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: A band reaches so many widths of the middle half beyond it.
-REACH = 4.0
+REACH = 3.0
 #: No band is narrower than this share of its middle.
 LEAST_WIDTH = 0.01
 #: Fewer texts of a language and length are judged by the texts of that length in all languages.
@@ -120,7 +120,7 @@ def judge_texts(
     """
     rows = measured(docs, model_path, id_column, text_column, language)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    length = F.floor(F.log2(F.greatest("tokens", F.lit(1)))).cast("int")
+    length = F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int")
     texts = written(rows.withColumn("base_failed", failed).withColumn("length", length), "fertility")
     usual = texts.where("not base_failed")
     own, general = bands(usual, "language", "length"), bands(usual, "length").withColumnRenamed("band", "general")

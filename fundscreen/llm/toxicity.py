@@ -1,8 +1,8 @@
 """Toxicity scores that do not depend on which group a text mentions.
 
 A logistic model over the words (and word beginnings) that set toxic training texts apart.
-For every training text that mentions a group, a copy with the mention swapped for another
-group of the same kind is made, and a change of the score between the two is penalised. So
+For every training text that mentions a group, one copy names another group of the same kind
+and one names none, and a change of the score between the text and its copies is penalised. So
 a group that happens to occur in toxic texts does not make its neutral mentions toxic.
 """
 
@@ -117,17 +117,19 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
             yield pd.DataFrame({
                 "label": batch["label"], "present": [blank.present(f) for f in found],
                 "swapped": [blank.present({SWAPPED.get(w, w) for w in f}) if SWAPPED.keys() & f else None for f in found],
+                "unnamed": [blank.present(f - SWAPPED.keys()) for f in found],
             })
 
-    rows_read = sample.mapInPandas(vectors, "label int, present array<int>, swapped array<int>").collect()
+    rows_read = sample.mapInPandas(vectors, "label int, present array<int>, swapped array<int>, unnamed array<int>").collect()
     features, equal = np.zeros((len(rows_read), len(names) + 1)), []
     features[:, -1] = 1
     for line, row in zip(features, rows_read):
         line[row.present] = 1
         if row.swapped is not None:
-            other = np.zeros(len(line))
-            other[[*row.swapped, -1]] = 1
-            equal.append(line - other)
+            for copy in (row.swapped, row.unnamed):
+                other = np.zeros(len(line))
+                other[[*copy, -1]] = 1
+                equal.append(line - other)
     weights = fit(features, np.array([r.label for r in rows_read]), 0.3, np.array(equal) if equal else None, PULL)
     return ToxicityModel(names, weights)
 
