@@ -9,7 +9,6 @@ trained on a deterministic split by ticker order.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
@@ -60,7 +59,9 @@ def peer_clusters(fundamentals: DataFrame, k: int = 8, seed: int = 7, max_rounds
     """Eight peer clusters by valuation and quality, a fixed point of k-means.
 
     Features are standardised to mean 0 and population deviation 1. Only the k
-    centres (k x 6 numbers) ever reach the driver.
+    centres (k x 6 numbers) ever reach the driver. Rounds go on until no
+    company changes its cluster; without such a state after ``max_rounds`` the
+    job fails rather than return clusters that are not a fixed point.
     """
     rows = fundamentals.where(
         (F.col("market_cap_bn") > 0) & (F.col("pe") > 0) & (F.col("pb") > 0)
@@ -71,20 +72,25 @@ def peer_clusters(fundamentals: DataFrame, k: int = 8, seed: int = 7, max_rounds
         vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_v").transform(z)
         model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
+        before = None
         for _ in range(max_rounds):
             assigned = _assign(z, CLUSTER_FEATURES, centres)
-            means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in CLUSTER_FEATURES]).collect()
+            means = assigned.groupBy("cluster").agg(
+                F.sum(F.xxhash64("ticker").cast("decimal(38,0)")).alias("members"), *[F.avg(c).alias(c) for c in CLUSTER_FEATURES]
+            ).collect()
             by_id = {r["cluster"]: [float(r[c]) for c in CLUSTER_FEATURES] for r in means}
             # An emptied cluster restarts at the point farthest from its centre.
             for i in range(k):
                 if i not in by_id:
                     far = assigned.orderBy(F.col("_d2").desc()).select(*CLUSTER_FEATURES).first()
                     by_id[i] = [float(far[c]) for c in CLUSTER_FEATURES]
-            new = [by_id[i] for i in range(k)]
-            if all(math.isclose(a, b, rel_tol=0.0, abs_tol=1e-12) for ca, cb in zip(new, centres) for a, b in zip(ca, cb)):
-                centres = new
+            centres = [by_id[i] for i in range(k)]
+            members = {r["cluster"]: r["members"] for r in means}
+            if members == before:
                 break
-            centres = new
+            before = members
+        else:
+            raise RuntimeError(f"clusters still change after {max_rounds} rounds")
         final = _assign(z, CLUSTER_FEATURES, centres)
         return final.select("ticker", "cluster", F.sqrt("_d2").alias("distance"))
     finally:

@@ -67,7 +67,7 @@ def repeated_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         comparable = _comparable(df)
         groups = comparable.groupBy(*comparable.columns).agg(F.count(F.lit(1)).alias("_n"))
-        counts = groups.agg(F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        counts = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
         row = counts.select(
             F.lit(name).alias("table_name"),
             "total_rows",

@@ -84,7 +84,7 @@ def score_histogram(card: DataFrame, max_points: int = 10) -> DataFrame:
         *[F.struct(F.lit(p).alias("test_points"), F.col(f"p{p}").alias("tickers")) for p in range(max_points + 1)]
     )
     return wide.select("_all", F.inline(rows)).select(
-        "test_points", "tickers", (F.lit(100.0) * F.col("tickers") / F.col("_all")).alias("share_pct")
+        "test_points", "tickers", F.try_divide(F.lit(100.0) * F.col("tickers"), F.col("_all")).alias("share_pct")
     )
 
 

@@ -4,6 +4,7 @@ statement layouts, sketches and models, each over a folder of landed tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundscreen.config import BALANCE_ITEMS, INCOME_ITEMS
 from fundscreen.operators import dividends, earnings, models, quality, quotes, sketches, statements, summaries
@@ -117,7 +118,9 @@ def statement_ratios_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_growth_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statements.revenue_growth_by_period(statement_item_pivot(spark, data_dir))
+    income = statements.merge_lines(read_landed(spark, data_dir, "income_lines"))
+    revenue = income.where(F.col("item") == statements.PIVOT_INCOME_ITEMS["total_revenue"])
+    return statements.revenue_growth_by_period(revenue.select("ticker", "period_end", F.col("value").alias("total_revenue")))
 
 
 def approx_daily_distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,13 +123,12 @@ def stream_flatten_earnings(
 ) -> StreamingQuery:
     """Flatten earnings documents as they land, dropping re-landed copies.
 
-    Copies of a document are identical rows, landing time included, so
-    deduplication keyed on (ticker, fetched_at, landed_at) with a watermark on
-    landing time drops them across micro-batches while keeping its state
-    bounded; the file sink appends each new element row exactly once.
+    The keys (ticker, fetched_at) of all documents seen so far are kept in the
+    query's state, so a document is taken however late it lands and dropped
+    whenever it lands again; the file sink appends each new row exactly once.
     """
     docs = read_landing_stream(spark, landing, "earnings_docs", files_per_batch)
-    fresh = docs.withWatermark("landed_at", "1 hour").dropDuplicates(["ticker", "fetched_at", "landed_at"])
+    fresh = docs.dropDuplicates(["ticker", "fetched_at"])
     rows = earnings.explode_elements(fresh)
     writer = (
         rows.writeStream.format("parquet")
