@@ -76,24 +76,32 @@ def grouped_median(
 ) -> DataFrame:
     """Exact median of ``value`` per key (mean of the two middle values for an even count).
 
-    NULL and NaN values are ignored; keys without values are absent. Each key's
-    values are cut into about ``pieces`` value ranges at approximate quantiles
-    (a bounded sketch per key); counts per range locate the one or two ranges
-    that hold the middle ranks, and only the distinct values of those ranges
-    are ranked. A key holding a large share of all rows is thereby ranked in
-    pieces, and a long run of one repeated value collapses to one row.
+    NULL and NaN values are ignored; keys without values are absent. Equal
+    values of a key are counted first, so a long run of one repeated value is
+    one row from there on. Each key's distinct values are cut into about
+    ``pieces`` value ranges at approximate quantiles (a bounded sketch per
+    key); counts per range locate the one or two ranges that hold the middle
+    ranks, and only those ranges are ranked. The cut points are copied to
+    ``pieces`` slices of each key, so a key holding a large share of all rows
+    meets them in many tasks.
     """
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
+    values = (
+        df.select(*keys, F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+        .groupBy(*keys, "_v")
+        .agg(F.count(F.lit(1)).alias("_cv"))
     )
     cuts = [i / pieces for i in range(1, pieces)]
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", cuts, accuracy).alias("_cuts")
+    stats = values.groupBy(*keys).agg(
+        F.sum("_cv").alias("_n"), F.percentile_approx("_v", cuts, accuracy).alias("_cuts")
     )
-    tagged = vals.join(stats, list(keys)).select(
-        *keys, "_v", "_n", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_piece")
+    slices = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("_slice"))
+    tagged = (
+        values.withColumn("_slice", F.pmod(F.xxhash64("_v"), F.lit(pieces)).cast("int"))
+        .join(slices, [*keys, "_slice"])
+        .select(*keys, "_v", "_cv", "_n", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_piece"))
     )
-    counts = tagged.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_c"), F.max("_n").alias("_n"))
+    counts = tagged.groupBy(*keys, "_piece").agg(F.sum("_cv").alias("_c"), F.max("_n").alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     low = F.floor((F.col("_n") + 1) / 2)
     high = F.floor(F.col("_n") / 2) + 1
@@ -105,13 +113,9 @@ def grouped_median(
     wanted = placed.where(holds(low) | holds(high)).select(
         *keys, "_piece", "_before", low.alias("_lo"), high.alias("_hi")
     )
-    # Equal values are counted once per (key, range, value) with a map-side
-    # combine, so a range made of one repeated value stays a single row.
-    per_value = tagged.join(wanted, [*keys, "_piece"]).groupBy(*keys, "_piece", "_v", "_before", "_lo", "_hi").agg(
-        F.count(F.lit(1)).alias("_cv")
-    )
+    in_range = tagged.join(wanted, [*keys, "_piece"])
     upto = Window.partitionBy(*keys, "_piece").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    spans = per_value.withColumn("_last", F.col("_before") + F.sum("_cv").over(upto)).withColumn(
+    spans = in_range.withColumn("_last", F.col("_before") + F.sum("_cv").over(upto)).withColumn(
         "_first", F.col("_last") - F.col("_cv") + 1
     )
 

@@ -8,11 +8,11 @@ Two sink patterns give exactly-once results across restarts:
 
 * appends go to Spark's file sink, whose commit log never applies a
   micro-batch twice;
-* upserts run in ``foreachBatch`` and write a new version of a
-  :class:`VersionedTable` computed from the version the previous micro-batch
-  produced. Micro-batch ids are dense, so batch ``b`` always reads version
-  ``b`` and writes version ``b + 1``; a batch that is re-run after a stop
-  rewrites the same version from the same inputs.
+* upserts run in ``foreachBatch`` and write only the micro-batch's own rows,
+  reduced, to a folder named by the batch id, which a re-run after a stop
+  replaces. Readers merge them. Now and then a micro-batch also writes the
+  merged table as a new version of a :class:`VersionedTable`, so that readers
+  merge few batches: version ``v`` holds all batches below ``v``.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from fundscreen.sources.schemas import LANDED_SCHEMAS
 from fundscreen.streaming.versioned import VersionedTable
 
 LATE_LIMIT = "10 days"
+#: Upserted tables are written in full once in so many micro-batches.
+FULL_EVERY = 100
 
 
 def read_landing_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,20 +48,45 @@ def _run(writer, once: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 
-def _versioned_upsert(
-    spark: SparkSession, table_path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+def _merged(table: VersionedTable, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The newest full version merged with the micro-batches written after it."""
+    version = table.current_version() or 0
+    rows = table.spark.read.parquet(f"{table.root}/batches").where(F.col("batch_id") >= version).drop("batch_id")
+    return merge(table.read_version(version).unionByName(rows) if version else rows)
+
+
+def _upsert(
+    spark: SparkSession,
+    table_path: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    full_every: int,
 ) -> Callable[[DataFrame, int], None]:
     table = VersionedTable(spark, table_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        base = table.read_version(batch_id) if batch_id > 0 else None
-        if batch_id > 0 and base is None:
-            raise RuntimeError(f"version {batch_id} of {table_path} is missing; cannot apply batch {batch_id}")
-        table.commit(merge(base, batch), batch_id + 1)
+        reduce(batch).write.mode("overwrite").parquet(f"{table.root}/batches/batch_id={int(batch_id)}")
+        due = (batch_id + 1) % full_every == 0
+        if due and (table.current_version() or 0) <= batch_id:
+            table.commit(_merged(table, merge), batch_id + 1)
 
     return apply
 
 
+def _newest_quotes(rows: DataFrame) -> DataFrame:
+    return newest_row(rows, ["ticker"], ["fetched_at"])
+
+
+def read_latest_quotes(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that :func:`stream_latest_quotes` keeps, as of its last micro-batch."""
+    return _merged(VersionedTable(spark, table_path), _newest_quotes)
+
+
+def read_statement_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that :func:`stream_statement_upserts` keeps, as of its last micro-batch."""
+    return _merged(VersionedTable(spark, table_path), statements.merge_lines)
+
+
 def stream_latest_quotes(
     spark: SparkSession,
     landing: str,
@@ -67,25 +94,17 @@ def stream_latest_quotes(
     checkpoint: str,
     once: bool = True,
     files_per_batch: int | None = None,
+    full_every: int = FULL_EVERY,
 ) -> StreamingQuery:
     """Keep the current quote profile of every ticker as snapshots land.
 
-    Each micro-batch is reduced to its newest snapshot per ticker and merged
-    with the current table by fetch time, so late rows of older fetches and
-    repeated rows change nothing.
+    Each micro-batch is reduced to its newest snapshot per ticker;
+    :func:`read_latest_quotes` merges them by fetch time, so late rows of older
+    fetches and repeated rows change nothing.
     """
-
-    def merge(base: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = normalise_quotes(batch)
-        if base is not None:
-            rows = base.unionByName(rows)
-        return newest_row(rows, ["ticker"], ["fetched_at"])
-
+    upsert = _upsert(spark, table_path, lambda batch: _newest_quotes(normalise_quotes(batch)), _newest_quotes, full_every)
     stream = read_landing_stream(spark, landing, "quote_snapshots", files_per_batch)
-    writer = stream.writeStream.foreachBatch(_versioned_upsert(spark, table_path, merge)).option(
-        "checkpointLocation", checkpoint
-    )
-    return _run(writer, once)
+    return _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), once)
 
 
 def stream_statement_upserts(
@@ -96,21 +115,17 @@ def stream_statement_upserts(
     checkpoint: str,
     once: bool = True,
     files_per_batch: int | None = None,
+    full_every: int = FULL_EVERY,
 ) -> StreamingQuery:
     """Merge streaming statement lines into the curated table of ``table``.
 
     A key takes a row's value only when the row's fetch is newer than the
     stored one, a NULL value from a newer fetch included.
+    :func:`read_statement_lines` reads the table.
     """
-
-    def merge(base: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return statements.merge_lines(batch) if base is None else statements.merge_lines(base, batch)
-
+    upsert = _upsert(spark, table_path, statements.merge_lines, statements.merge_lines, full_every)
     stream = read_landing_stream(spark, landing, table, files_per_batch)
-    writer = stream.writeStream.foreachBatch(_versioned_upsert(spark, table_path, merge)).option(
-        "checkpointLocation", checkpoint
-    )
-    return _run(writer, once)
+    return _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), once)
 
 
 def stream_flatten_earnings(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import statistics
 
 from pyspark.sql import functions as F
@@ -72,3 +73,19 @@ def test_grouped_median_matches_spark_median(spark):
     exact = {r["k"]: r["m"] for r in df.groupBy("k").agg(F.median("v").alias("m")).collect()}
     got = {r["k"]: r["m"] for r in grouped_median(df, ["k"], "v", "m").collect()}
     assert got == exact
+
+
+def test_grouped_median_spreads_a_large_group(spark):
+    df = spark.range(3000).selectExpr("if(id % 3 = 0, 'a', 'b') AS k", "double(id % 700) AS v")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = grouped_median(df, ["k"], "v", "m")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # Values meet the cut points by slice, and are counted by range after an exchange of their own.
+    assert re.search(r"hashpartitioning\(k#\d+, _slice#\d+", plan)
+    assert re.search(r"hashpartitioning\(k#\d+, _piece#\d+", plan)

@@ -50,8 +50,11 @@ def test_latest_quotes_stream_with_restart(spark, sf001, scratch):
     land(spark, sf001, "quote_snapshots", landing, only=[0, 1])
     jobs.stream_latest_quotes(spark, os.path.join(landing, "*"), table, ckpt, files_per_batch=1).awaitTermination()
     land(spark, sf001, "quote_snapshots", landing, only=range(2, SLICES))
-    jobs.stream_latest_quotes(spark, os.path.join(landing, "*"), table, ckpt, files_per_batch=1).awaitTermination()
-    result = VersionedTable(spark, table).read_current()
+    jobs.stream_latest_quotes(
+        spark, os.path.join(landing, "*"), table, ckpt, files_per_batch=1, full_every=3
+    ).awaitTermination()
+    assert VersionedTable(spark, table).current_version() % 3 == 0
+    result = jobs.read_latest_quotes(spark, table)
     expected = quotes.latest_quote_per_ticker(read_landed(spark, sf001, "quote_snapshots"))
     assert_equal_tables(result, expected, ["ticker"])
 
@@ -62,7 +65,8 @@ def test_statement_upserts_stream(spark, sf001, scratch):
         land(spark, sf001, table, landing)
         out, ckpt = os.path.join(scratch, f"out-{table}"), os.path.join(scratch, f"ckpt-{table}")
         jobs.stream_statement_upserts(spark, os.path.join(landing, "*"), table, out, ckpt, files_per_batch=1).awaitTermination()
-        result = VersionedTable(spark, out).read_current()
+        assert VersionedTable(spark, out).current_version() is None  # only the batches' own rows were written
+        result = jobs.read_statement_lines(spark, out)
         expected = statements.merge_lines(read_landed(spark, sf001, table))
         assert_equal_tables(result, expected, ["ticker", "period_end", "item"])
 
