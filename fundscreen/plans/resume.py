@@ -37,7 +37,7 @@ def resume_requests(
     data_dir: str,
     output: str,
     done_log: str,
-    chunk_size: int = 500,
+    chunk_size: int = 5000,
     stop_after_chunks: int | None = None,
 ) -> int:
     """Process requests not yet in ``done_log``; returns the number of chunks processed.
@@ -70,7 +70,8 @@ def resume_requests(
             chunk = chunk.join(spark.read.schema(_DONE).parquet(done_log), "request_id", "left_anti")
         rows = score_parsed_requests(parts, req.parse_screen_requests(chunk)).select(*REQUEST_SCORECARD_COLUMNS)
         (
-            rows.write.mode("overwrite")
+            rows.repartition("request_id")  # one file per request
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("request_id")
             .parquet(output)
