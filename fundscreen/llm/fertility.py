@@ -32,6 +32,7 @@ REACH = 3.0
 LEAST_WIDTH = 0.01
 #: Fewer texts of a language and length are judged by the texts of that length in all languages.
 LEAST_TEXTS = 40
+SLICES = 64
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -124,8 +125,11 @@ def judge_texts(
     texts = written(rows.withColumn("base_failed", failed).withColumn("length", length), "fertility")
     usual = texts.where("not base_failed")
     own, general = bands(usual, "language", "length"), bands(usual, "length").withColumnRenamed("band", "general")
-    # One row per language and doubling of the length.
-    judged = texts.join(own, ["language", "length"], "left").join(F.broadcast(general), "length", "left")
+    # Most texts may be of one language and length: their band is copied to many slices of them.
+    slices = own.select("*", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
+    sliced = texts.withColumn("slice", F.pmod(F.xxhash64("id", *MEASURES), F.lit(SLICES)).cast("int"))
+    # The general bands are one row per doubling of the length.
+    judged = sliced.join(slices, ["language", "length", "slice"], "left").join(F.broadcast(general), "length", "left")
     rejected = F.coalesce(F.when(F.col("band").isNotNull(), outside("band")).otherwise(outside("general")), F.lit(False))
     return judged.select(
         F.col("id").alias(id_column), *COUNTS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"), "tokens", *MEASURES
