@@ -24,8 +24,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The same for vocabularies that mark word ends and drop white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 
-#: A worker stops adding to a memo of so many words; rarer words are merged each time.
-MEMO_WORDS = 1_000_000
+#: A worker stops adding to a memo of so many words (about 70 MB); rarer words are merged each
+#: time. Most distinct words of a corpus occur once, so a larger memo saves little time.
+MEMO_WORDS = 400_000
 
 SPACE = re.compile(r"[\s\x1c-\x1f]")
 BEYOND_LATIN = re.compile("[^\0-ɏ]")

@@ -28,6 +28,8 @@ FEATURES = 800
 LEAST_Z = 5.5
 BEGINNINGS = (4, 5, 6)
 COUNTED_AT_ONCE = 300_000
+#: A scorer remembers the features of so many words.
+MEMO_WORDS = 200_000
 PULL = 10.0
 #: Texts that score at least this are toxic.
 TOXIC = 0.5
@@ -75,16 +77,14 @@ def feature_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 class ToxicityModel:
     def __init__(self, names: list[str], weights: np.ndarray):
-        self.index = {name: i for i, name in enumerate(names)}
+        self.index = index = {name: i for i, name in enumerate(names)}
         self.weights = weights
-        self.known = Memo(self.features_of)
+        # No reference back to the model, so a worker frees the memo as soon as it drops the model.
+        self.known = Memo(lambda word: tuple(index[f] for f in word_features(word) if f in index), MEMO_WORDS)
 
     def __reduce__(self):
         return ToxicityModel, (list(self.index), self.weights)
 
-    def features_of(self, word: str) -> tuple[int, ...]:
-        return tuple(self.index[f] for f in word_features(word) if f in self.index)
-
     def present(self, found: set[str]) -> list[int]:
         return sorted({i for hits in filter(None, map(self.known.__getitem__, found)) for i in hits})
 
