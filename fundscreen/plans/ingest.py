@@ -1,7 +1,8 @@
 """Curation jobs: landed vendor tables into curated tables.
 
 Each ``*_table`` function returns the curated rows as a lazy DataFrame; each
-``write_*`` function runs the job and writes the curated table to a folder.
+``write_*`` function runs the job and writes the curated table to a new folder;
+an existing one is never replaced.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ def ingest_quote_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_quote_snapshots(spark: SparkSession, data_dir: str, output_path: str) -> int:
-    """Write the curated snapshot table (replacing it) and return the number of incomplete snapshots."""
+    """Write the curated snapshot table and return the number of incomplete snapshots."""
     curated = ingest_quote_snapshots(spark, data_dir)
-    curated.write.mode("overwrite").parquet(output_path)
+    curated.write.parquet(output_path)
     written = spark.read.parquet(output_path)
     return written.where(~F.col("complete")).count()
 
@@ -33,7 +34,7 @@ def ingest_screener_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_screener_metrics(spark: SparkSession, data_dir: str, output_path: str) -> None:
-    ingest_screener_metrics(spark, data_dir).write.mode("overwrite").parquet(output_path)
+    ingest_screener_metrics(spark, data_dir).write.parquet(output_path)
 
 
 def upsert_income_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def ingest_dividend_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_dividend_actions(spark: SparkSession, data_dir: str, output_path: str) -> None:
-    ingest_dividend_actions(spark, data_dir).write.mode("overwrite").parquet(output_path)
+    ingest_dividend_actions(spark, data_dir).write.parquet(output_path)
 
 
 def flatten_earnings_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def flatten_earnings_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_earnings_elements(spark: SparkSession, data_dir: str, output_path: str) -> int:
     """Write the long earnings table and return the number of NULL or empty documents."""
     docs = read_landed(spark, data_dir, "earnings_docs")
-    earnings.flatten_earnings_docs(docs).write.mode("overwrite").parquet(output_path)
+    earnings.flatten_earnings_docs(docs).write.parquet(output_path)
     return earnings.empty_document_count(docs).first()["empty_documents"] or 0
 
 

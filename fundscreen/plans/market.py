@@ -2,6 +2,7 @@
 
 Each function takes the caller's session and the folder holding the landed
 tables, builds one lazy plan and returns its DataFrame; nothing is collected.
+:func:`run_market` also writes the scorecard to its sinks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from fundscreen.operators.sequences import written_once
 from fundscreen.operators.valuation import COMPAT, RULE_COLUMNS, VALUATION_COLUMNS
 from fundscreen.plans.scorecard import build_scorecard, scorecard_parts
 from fundscreen.sources.landed import Sources, read_landed
+from fundscreen.sources.sinks import publish
 
 
 def fundamentals_table(spark: SparkSession, data_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -31,6 +33,20 @@ def market_scorecard(
     return build_scorecard(scorecard_parts(Sources.load(spark, data_dir), run_ts), year)
 
 
+def run_market(
+    spark: SparkSession,
+    data_dir: str,
+    parquet_path: str,
+    jdbc_url: str,
+    table_name: str,
+    year: int = DEFAULT_AS_OF_YEAR,
+    run_ts: str = DEFAULT_RUN_TS,
+    jdbc_properties: dict | None = None,
+) -> None:
+    """Score the whole market once and append the rows to the Parquet folder and the SQL table."""
+    publish(market_scorecard(spark, data_dir, year, run_ts), parquet_path, jdbc_url, table_name, jdbc_properties)
+
+
 def scorecard_compat(spark: SparkSession, data_dir: str, year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Rules and points with missing statement, EPS or dividend data earning points."""
     card = build_scorecard(scorecard_parts(Sources.load(spark, data_dir)), year, missing=COMPAT)

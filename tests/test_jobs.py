@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from compare import duck, same_value
@@ -190,3 +191,42 @@ def test_eps_trend_slopes_match_least_squares(spark, sf001):
         assert r["points"] == n and n >= 5
         assert same_value(r["slope"], slope, 1e-7) and same_value(r["mean_eps"], my, 1e-9)
         assert same_value(r["fitted_2023"], my + slope * (2023 - mx), 1e-7)
+
+
+def same_rows(left, right):
+    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def test_market_run_fills_both_sinks_at_one_time(spark, sf001, scratch):
+    url = derby("market")
+    for _ in range(2):
+        market.run_market(spark, sf001, f"{scratch}/cards", url, "value_scores", run_ts="2025-03-01 00:00:00")
+    card = market.market_scorecard(spark, sf001, run_ts="2025-03-01 00:00:00")
+    stored = read_scorecard_history(spark, f"{scratch}/cards")
+    assert same_rows(stored, card.unionByName(card))
+    in_sql = read_jdbc(spark, url, "value_scores")
+    assert in_sql.count() == stored.count()
+    assert in_sql.select("last_update").distinct().count() == 1
+
+
+def test_curation_jobs_write_their_tables_and_report(spark, odd, scratch):
+    incomplete = ingest.write_quote_snapshots(spark, odd, f"{scratch}/quotes")
+    quotes = spark.read.parquet(f"{scratch}/quotes")
+    assert same_rows(quotes, ingest.ingest_quote_snapshots(spark, odd))
+    assert incomplete == quotes.where("not complete").count()
+
+    empty = ingest.write_earnings_elements(spark, odd, f"{scratch}/earnings")
+    assert same_rows(spark.read.parquet(f"{scratch}/earnings"), ingest.flatten_earnings_docs(spark, odd))
+    docs = read_landed(spark, odd, "earnings_docs").dropDuplicates(["ticker", "fetched_at"])
+    assert empty == docs.where("annualEarnings is null or size(annualEarnings) = 0").count()
+
+    ingest.write_screener_metrics(spark, odd, f"{scratch}/metrics")
+    assert same_rows(spark.read.parquet(f"{scratch}/metrics"), ingest.ingest_screener_metrics(spark, odd))
+    ingest.write_dividend_actions(spark, odd, f"{scratch}/actions")
+    assert same_rows(spark.read.parquet(f"{scratch}/actions"), ingest.ingest_dividend_actions(spark, odd))
+
+
+def test_a_curation_job_never_replaces_a_folder(spark, odd, scratch):
+    with pytest.raises(AnalysisException):
+        ingest.write_dividend_actions(spark, odd, scratch)
+    assert os.listdir(scratch) == []
