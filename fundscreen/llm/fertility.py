@@ -84,18 +84,19 @@ def measured(docs: DataFrame, model_path: str, id_column: str, text_column: str,
                 ids = model.encode(part["text"].tolist(), num_threads=1)
                 found = [(*text_counts(t), *token_measures(i, len(t), is_byte)) for t, i in zip(part["text"], ids)]
                 out = pd.DataFrame(found, columns=[*COUNTS, "tokens", *MEASURES])
-                yield out.assign(id=part["id"].array, language=part["language"].array)[["id", "language", *out.columns]]
+                yield out.assign(**{c: part[c].array for c in ("id", "language", "text_hash")})[["id", "language", "text_hash", *out.columns]]
 
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, language string, {', '.join(f'{c} long' for c in COUNTS)}, tokens long, {', '.join(f'{m} double' for m in MEASURES)}"
+    schema = f"id {kind}, language string, text_hash long, {', '.join(f'{c} long' for c in COUNTS)}, tokens long, {', '.join(f'{m} double' for m in MEASURES)}"
     source = docs.select(F.col(id_column).alias("id"), language.cast("string").alias("language"), text_or_empty(text_column).alias("text"))
-    return source.mapInPandas(rows, schema)
+    return source.withColumn("text_hash", F.xxhash64("text")).mapInPandas(rows, schema)
 
 
 def bands(texts: DataFrame, *keys: str) -> DataFrame:
-    """The lower and upper limit of each measure for each group of texts."""
+    """The lower and upper limit of each measure for each group of texts; copies of a text count once."""
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES]
-    found = texts.groupBy(*keys).agg(F.count(F.lit(1)).alias("texts"), *quartiles).where(F.col("texts") >= LEAST_TEXTS)
+    different = texts.select(*keys, "text_hash", *MEASURES).distinct()
+    found = different.groupBy(*keys).agg(F.count(F.lit(1)).alias("texts"), *quartiles).where(F.col("texts") >= LEAST_TEXTS)
     limits = []
     for m in MEASURES:
         width = REACH * F.greatest(F.col(m)[2] - F.col(m)[0], LEAST_WIDTH * F.col(m)[1])
@@ -114,10 +115,10 @@ def judge_texts(
     """Every row's counts, token measures and verdict.
 
     ``base_failed``: under 50 words, or over half of the words in repeated windows. ``kept``
-    is false for these and for texts outside a band. Bands are learnt from all texts that pass
-    the base rules. Texts in a NULL or rare language are held to all texts of their length; a
-    length with too few texts at all has no band. A NULL text counts as empty. Repeated rows
-    and NULL ids are judged like others; an empty table gives no rows.
+    is false for these and for texts outside a band. Bands are learnt from all different
+    texts that pass the base rules. Texts in a NULL or rare language are held to all texts of
+    their length; a length with too few texts at all has no band. A NULL text counts as empty.
+    Repeated rows and NULL ids are judged like others; an empty table gives no rows.
     """
     rows = measured(docs, model_path, id_column, text_column, language)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))

@@ -246,6 +246,20 @@ def test_fertility_rejects_marked_up_text(spark, empty):
     assert fertility.judge_texts(empty, model, F.col("lang")).count() == 0
 
 
+def verdicts(spark, texts):
+    """Which of the texts that pass the base rules are kept, by their number."""
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = fertility.judge_texts(table, tokenizer_file("piece_bpe_32k.model"), F.lit("en")).where("not base_failed")
+    return {r.doc_id: r.kept for r in found.collect()}
+
+
+def test_fertility_counts_copies_once(spark):
+    plain = [t for t in texts(400, 8) if 128 <= len(t.split()) < 256]
+    kept = verdicts(spark, [*plain, *[plain[0]] * 4 * len(plain)])
+    assert np.mean([kept[i] for i in range(len(plain))]) > 0.95
+    assert len(kept) == 5 * len(plain)
+
+
 def labelled(spark, good, bad, column):
     rows = [(i, t, int(i >= len(good))) for i, t in enumerate([*good, *bad])]
     return spark.createDataFrame(rows, f"doc_id long, text string, {column} int")
