@@ -30,6 +30,10 @@ MOST_REPEATED_PERCENT = 50
 REACH = 3.0
 #: No band is narrower than this share of its middle.
 LEAST_WIDTH = 0.01
+#: Ordinary texts may have no byte token at all, so their band has a fixed least width too.
+LEAST_BYTE_WIDTH = 0.01
+#: So many byte tokens, as of a line break and an emoji, never count against a text.
+SPARE_BYTES = 8
 #: Fewer texts of a language and length are judged by the texts of that length in all languages.
 LEAST_TEXTS = 40
 SLICES = 64
@@ -99,14 +103,17 @@ def bands(texts: DataFrame, *keys: str) -> DataFrame:
     found = different.groupBy(*keys).agg(F.count(F.lit(1)).alias("texts"), *quartiles).where(F.col("texts") >= LEAST_TEXTS)
     limits = []
     for m in MEASURES:
-        width = REACH * F.greatest(F.col(m)[2] - F.col(m)[0], LEAST_WIDTH * F.col(m)[1])
+        least = F.lit(LEAST_BYTE_WIDTH) if m == "byte_share" else LEAST_WIDTH * F.col(m)[1]
+        width = REACH * F.greatest(F.col(m)[2] - F.col(m)[0], least)
         limits += [(F.col(m)[0] - width).alias(f"{m}_from"), (F.col(m)[2] + width).alias(f"{m}_to")]
     return found.select(*keys, F.struct(*limits).alias("band"))
 
 
 def outside(band: str) -> Column:
-    tests = [~F.col(m).between(F.col(f"{band}.{m}_from"), F.col(f"{band}.{m}_to")) for m in MEASURES]
-    return functools.reduce(Column.__or__, tests)
+    """Too few byte tokens are no fault, so their share has only an upper limit."""
+    tests = [~F.col(m).between(F.col(f"{band}.{m}_from"), F.col(f"{band}.{m}_to")) for m in MEASURES if m != "byte_share"]
+    spare = SPARE_BYTES / F.greatest("tokens", F.lit(1))
+    return functools.reduce(Column.__or__, tests, F.col("byte_share") - spare > F.col(f"{band}.byte_share_to"))
 
 
 def judge_texts(

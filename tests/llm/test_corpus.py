@@ -260,6 +260,13 @@ def test_fertility_counts_copies_once(spark):
     assert len(kept) == 5 * len(plain)
 
 
+def test_fertility_allows_a_few_byte_tokens(spark):
+    plain = [t for t in texts(300, 8) if len(t.split()) >= 50]
+    marked = [t.replace(" ", mark, 1) for t in plain[:20] for mark in ("\n", " 🙂 ")]
+    kept = verdicts(spark, [*plain, *marked])
+    assert np.mean([kept[i] for i in range(len(plain), len(kept))]) > 0.95
+
+
 def labelled(spark, good, bad, column):
     rows = [(i, t, int(i >= len(good))) for i, t in enumerate([*good, *bad])]
     return spark.createDataFrame(rows, f"doc_id long, text string, {column} int")
