@@ -34,7 +34,8 @@ LEAST_WIDTH = 0.01
 LEAST_BYTE_WIDTH = 0.01
 #: So many byte tokens, as of a line break and an emoji, never count against a text.
 SPARE_BYTES = 8
-#: Fewer texts of a language and length are judged by the texts of that length in all languages.
+#: Fewer texts of a language and length are judged by the texts of that length in all languages,
+#: and where these are fewer too, by those of the nearest lengths as well.
 LEAST_TEXTS = 40
 SLICES = 64
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
@@ -96,11 +97,29 @@ def measured(docs: DataFrame, model_path: str, id_column: str, text_column: str,
     return source.withColumn("text_hash", F.xxhash64("text")).mapInPandas(rows, schema)
 
 
-def bands(texts: DataFrame, *keys: str) -> DataFrame:
-    """The lower and upper limit of each measure for each group of texts; copies of a text count once."""
+def with_neighbours(texts: DataFrame) -> DataFrame:
+    """The texts that each length is compared with, that length in the column ``length``.
+
+    Where a length has too few different texts, those of the next shorter and longer ones
+    join it, step by step, until there are enough or none are left.
+    """
+    counts = dict(texts.groupBy("length").agg(F.count_distinct("text_hash")).collect())
+    pairs = []
+    for length in counts:
+        reach, near = 0, [length]
+        while sum(counts[n] for n in near) < LEAST_TEXTS and len(near) < len(counts):
+            reach += 1
+            near = [n for n in counts if abs(n - length) <= reach]
+        pairs += [(n, length) for n in near]
+    compared = texts.sparkSession.createDataFrame(pairs, "own_length int, length int")
+    return texts.withColumnRenamed("length", "own_length").join(F.broadcast(compared), "own_length")
+
+
+def bands(texts: DataFrame, *keys: str, least: int = 1) -> DataFrame:
+    """The lower and upper limit of each measure for each group of at least so many texts; copies of a text count once."""
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES]
     different = texts.select(*keys, "text_hash", *MEASURES).distinct()
-    found = different.groupBy(*keys).agg(F.count(F.lit(1)).alias("texts"), *quartiles).where(F.col("texts") >= LEAST_TEXTS)
+    found = different.groupBy(*keys).agg(F.count(F.lit(1)).alias("texts"), *quartiles).where(F.col("texts") >= least)
     limits = []
     for m in MEASURES:
         least = F.lit(LEAST_BYTE_WIDTH) if m == "byte_share" else LEAST_WIDTH * F.col(m)[1]
@@ -124,7 +143,7 @@ def judge_texts(
     ``base_failed``: under 50 words, or over half of the words in repeated windows. ``kept``
     is false for these and for texts outside a band. Bands are learnt from all different
     texts that pass the base rules. Texts in a NULL or rare language are held to all texts of
-    their length; a length with too few texts at all has no band. A NULL text counts as empty.
+    their length, and of the nearest lengths if these are few. A NULL text counts as empty.
     Repeated rows and NULL ids are judged like others; an empty table gives no rows.
     """
     rows = measured(docs, model_path, id_column, text_column, language)
@@ -132,12 +151,14 @@ def judge_texts(
     length = F.floor(F.log2(F.greatest("n_words", F.lit(1)))).cast("int")
     texts = written(rows.withColumn("base_failed", failed).withColumn("length", length), "fertility")
     usual = texts.where("not base_failed")
-    own, general = bands(usual, "language", "length"), bands(usual, "length").withColumnRenamed("band", "general")
+    own = bands(usual, "language", "length", least=LEAST_TEXTS)
+    general = bands(with_neighbours(usual), "length").withColumnRenamed("band", "general")
     # Most texts may be of one language and length: their band is copied to many slices of them.
     slices = own.select("*", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
     sliced = texts.withColumn("slice", F.pmod(F.xxhash64("id", *MEASURES), F.lit(SLICES)).cast("int"))
     # The general bands are one row per doubling of the length.
     judged = sliced.join(slices, ["language", "length", "slice"], "left").join(F.broadcast(general), "length", "left")
+    # Only lengths at which every text fails the base rules have no band.
     rejected = F.coalesce(F.when(F.col("band").isNotNull(), outside("band")).otherwise(outside("general")), F.lit(False))
     return judged.select(
         F.col("id").alias(id_column), *COUNTS, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"), "tokens", *MEASURES

@@ -267,6 +267,16 @@ def test_fertility_allows_a_few_byte_tokens(spark):
     assert np.mean([kept[i] for i in range(len(plain), len(kept))]) > 0.95
 
 
+def test_fertility_judges_rare_lengths(spark):
+    draw = random.Random(10)
+    long = [" ".join(draw.choices(VOCABULARY, k=3000)) for _ in range(6)]
+    plain = [t for t in texts(100, 8) if len(t.split()) >= 50]
+    kept = verdicts(spark, [*plain, *long[:3], *[t.replace(" ", "&&&% ") for t in long[3:]]])
+    assert [kept[len(plain) + i] for i in range(6)] == [True] * 3 + [False] * 3
+    few = verdicts(spark, [*plain[:12], plain[12].replace(" ", "&&&% ")])
+    assert [few[i] for i in range(13)] == [True] * 12 + [False]
+
+
 def labelled(spark, good, bad, column):
     rows = [(i, t, int(i >= len(good))) for i, t in enumerate([*good, *bad])]
     return spark.createDataFrame(rows, f"doc_id long, text string, {column} int")
