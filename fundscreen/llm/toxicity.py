@@ -94,7 +94,8 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, rows: int) -> ToxicityModel:
-    sample = labelled_sample(docs, labels, "toxic", rows, id_column, text_column)
+    # The words of a text with many copies would otherwise take up most of the features.
+    sample = labelled_sample(docs, labels, "toxic", rows, id_column, text_column).distinct()
     toxic, total = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("label")).first()
     if toxic in (0, total):  # one class or none: its smoothed share is all there is to learn
         return ToxicityModel([], np.array([np.log((toxic + 0.5) / (total - toxic + 5.0))]))

@@ -297,6 +297,18 @@ def test_toxicity_ignores_which_group_is_named(spark, empty):
     assert table.select(toxicity.toxicity_score(table, odd).alias("s")).distinct().count() == 1
 
 
+def test_toxicity_learns_from_copies_once(spark):
+    """One clean text of many rare words is half of the clean rows; each made-up insult is in few toxic texts."""
+    draw = random.Random(15)
+    short = [" ".join(t.split()[:30]) for t in texts(1200, 16)]
+    copied = " ".join("".join(draw.choices("bcdfghjklm", k=7)) for _ in range(400))
+    insults = ["".join(draw.choices("uvwxyz", k=7)) for _ in range(12)]
+    toxic = [f"{t} {insults[i % 12]}" for i, t in enumerate(short[:300])]
+    table = labelled(spark, [*short[300:], *[copied] * 900], toxic, "toxic")
+    model = toxicity.train(table, table, "doc_id", "text", 10_000)
+    assert all(model.score(f"they are {w}") > 0.5 for w in insults)
+
+
 def test_quality_on_held_out_texts(spark, empty):
     noisy = [" ".join(f"{w}{'$%&'[i % 3] * 3}" for w in t.split()) for i, t in enumerate(texts(120, 22))]
     table = labelled(spark, noisy, texts(300, 21), "quality")
