@@ -4,9 +4,9 @@ Counts of words and word pairs are quantised on a logarithmic scale. A gram of l
 put into the filter q times, once for each level up to its own, and its count is read back
 by asking for level 1, 2, ... until the filter says no.
 
-The filter is broadcast, so its size is bounded: counts are kept down to a fixed share of
-the training text (one in ``KEPT_SHARE`` tokens; a single occurrence in smaller corpora), of
-which there can be no more than that many, and the filter has at most 2 ** 29 bits.
+The filter grows with the training text and consists of segments. Up to ``FILTER_BITS`` it is
+broadcast. A larger one stays in its segments: the grams of many texts at a time are sent to
+them, and their levels are sent back to the texts.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscreen.llm.common import text_or_empty, written
 
 #: The token after the last word of every text, and the context of its first word.
 END = 0
-KEPT_SHARE = 1 << 27
 FILTER_BITS = 1 << 29
+SEGMENT_BITS = 1 << 25
 BITS_PER_TOKEN = 16
 PROBES = 3
 #: Levels per doubling of a count.
@@ -139,13 +139,16 @@ def unpacked(keys: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def level_values(least: float) -> np.ndarray:
+def level_values() -> np.ndarray:
     """The count that each level stands for; level 0 is an unseen gram."""
-    edges = least * 2.0 ** (np.arange(80) / STEPS)
+    edges = 2.0 ** (np.arange(80) / STEPS)
     middle = [np.sqrt(np.ceil(a) * max(np.ceil(b) - 1, np.ceil(a))) for a, b in zip(edges, edges[1:])]
     return np.array([0.0, *middle])
 
 
+LEVEL_VALUES = level_values()
+
+
 def positions(keys: np.ndarray, level: int, probe: int, segments: int, segment_bits: int) -> np.ndarray:
     """The bit of a gram's level; all bits of a gram lie in one segment."""
     salt = np.array([level * PROBES + probe + 1], "u8") * PAIR_SEED
@@ -156,29 +159,46 @@ def positions(keys: np.ndarray, level: int, probe: int, segments: int, segment_b
 class CountFilter:
     """The read side of the filter."""
 
-    def __init__(self, bits: bytes, segments: int, segment_bits: int, least: float):
-        self.bits, self.shape, self.values = np.frombuffer(bits, "u1"), (segments, segment_bits), level_values(least)
+    def __init__(self, bits: bytes, segments: int, segment_bits: int):
+        self.bits, self.shape = np.frombuffer(bits, "u1"), (segments, segment_bits)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key."""
-        levels = np.zeros(len(keys), "i8")
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        levels = np.zeros(len(keys), "u1")
         asked = np.arange(len(keys))
-        for level in range(1, len(self.values)):
+        for level in range(1, len(LEVEL_VALUES)):
             for probe in range(PROBES):
                 at = positions(keys[asked], level, probe, *self.shape)
                 asked = asked[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype("u1")) & 1 == 1]
             if not len(asked):
                 break
             levels[asked] = level
-        return self.values[levels]
+        return levels
 
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The quantised count of each key."""
+        return LEVEL_VALUES[self.levels(keys)]
 
-def build_filter(training: DataFrame, words: DataFrame, tokens: int) -> CountFilter:
-    """Every task sums up the counts of some segments' grams and sets their bits; the driver joins the segments."""
-    segments = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(FILTER_BITS, max(tokens, 64) * BITS_PER_TOKEN)
-    segment_bits = max(64, wanted // segments // 64 * 64)
-    least = max(1.0, tokens / KEPT_SHARE)
+
+class KnownCounts:
+    """Counts that the filter's segments found for the grams of some texts."""
+
+    def __init__(self, keys: np.ndarray, levels: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], LEVEL_VALUES[levels[order]]
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        return self.values[np.searchsorted(self.keys, keys)]
+
+
+def filter_shape(spark: SparkSession, tokens: int) -> tuple[int, int]:
+    """How many segments the filter has, and the bits of each."""
+    wanted = max(tokens, 64) * BITS_PER_TOKEN
+    segments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-wanted // SEGMENT_BITS))
+    return segments, max(64, wanted // segments // 64 * 64)
+
+
+def filter_segments(training: DataFrame, words: DataFrame, segments: int, segment_bits: int) -> DataFrame:
+    """Every task sums up the counts of some segments' grams and sets their bits."""
 
     def pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,8 +213,7 @@ def build_filter(training: DataFrame, words: DataFrame, tokens: int) -> CountFil
     def segment(rows: pd.DataFrame) -> pd.DataFrame:
         keys, inverse = np.unique(np.concatenate([unpacked(k) for k in rows["keys"]]), return_inverse=True)
         counts = np.bincount(inverse, np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]]))
-        kept = counts >= least
-        keys, levels = keys[kept], 1 + np.floor(STEPS * np.log2(counts[kept] / least) + 1e-9).astype("i8")
+        levels = 1 + np.floor(STEPS * np.log2(counts) + 1e-9).astype("i8")
         bits = np.zeros(segment_bits, bool)
         for level in range(1, levels.max(initial=0) + 1):
             own = keys[levels >= level]
@@ -204,10 +223,64 @@ def build_filter(training: DataFrame, words: DataFrame, tokens: int) -> CountFil
 
     packed = "segment int, keys binary, counts binary"
     grams = training.mapInPandas(pair_counts, packed).unionAll(words.mapInPandas(single_counts, packed))
+    return grams.groupBy("segment").applyInPandas(segment, "segment int, bits binary")
+
+
+def build_filter(training: DataFrame, words: DataFrame, tokens: int) -> CountFilter:
+    """The whole filter, joined from its segments by the driver."""
+    segments, segment_bits = filter_shape(training.sparkSession, tokens)
     filled = bytearray(segments * segment_bits // 8)
-    for row in grams.groupBy("segment").applyInPandas(segment, "segment int, bits binary").collect():
+    for row in filter_segments(training, words, segments, segment_bits).collect():
         filled[row.segment * segment_bits // 8 : (row.segment + 1) * segment_bits // 8] = row.bits
-    return CountFilter(bytes(filled), segments, segment_bits, least)
+    return CountFilter(bytes(filled), segments, segment_bits)
+
+
+def gram_keys(tokens: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams of some texts in the order of their segments, and where each segment begins."""
+    keys = np.unique(np.concatenate([np.array([END], "u8"), short(tokens), pairs(tokens)]))
+    segment = (keys % np.uint64(segments)).astype("i4")
+    order = np.argsort(segment, kind="stable")
+    return keys[order], np.searchsorted(segment[order], np.arange(segments + 1))
+
+
+def joined_tokens(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.concatenate(part) for part in zip(*token_chunks(pd.Series(texts), SCORED_AT_ONCE)))
+
+
+def with_levels(source: DataFrame, training: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFrame, DataFrame, int]:
+    """Groups of texts, the levels of each group's grams by segment, and the number of segments."""
+    segments, segment_bits = filter_shape(source.sparkSession, tokens)
+
+    def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            done = 0
+            for _, lengths in token_chunks(batch["text"], SCORED_AT_ONCE):
+                part = batch.iloc[done : done + len(lengths)]
+                done += len(lengths)
+                yield pd.DataFrame({c: [part[c].tolist()] for c in ("id", "held_out", "text")})
+
+    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, texts in zip(batch["group"], batch["text"]):
+                keys, edges = gram_keys(joined_tokens(texts)[0], segments)
+                packed = keys.astype("<u8").view("u1").reshape(-1, 8)[:, :KEY_BYTES]
+                rows = [(number, i, packed[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+                yield pd.DataFrame(rows, columns=["group", "segment", "keys"])
+
+    def answered(rows: pd.DataFrame, bits: pd.DataFrame) -> pd.DataFrame:
+        held = CountFilter(bits["bits"].iloc[0] if len(bits) else bytes(segment_bits // 8), 1, segment_bits)
+        return pd.DataFrame({"group": rows["group"], "segment": rows["segment"], "levels": [held.levels(unpacked(k)).tobytes() for k in rows["keys"]]})
+
+    # Ids travel as text, since lists of numbers with gaps would lose their type.
+    texts = source.withColumn("id", F.col("id").cast("string"))
+    groups = written(
+        texts.mapInPandas(grouped, "id array<string>, held_out array<boolean>, text array<string>").withColumn("group", F.monotonically_increasing_id()),
+        "text-groups",
+    )
+    filled = filter_segments(training, words, segments, segment_bits)
+    keys = groups.select("group", "text").mapInPandas(asked, "group long, segment int, keys binary")
+    levels = keys.groupBy("segment").cogroup(filled.groupBy("segment")).applyInPandas(answered, "group long, segment int, levels binary")
+    return groups, levels, segments
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -231,10 +304,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     common = words.where(F.col("n") >= total / FREQUENT_SHARE).toArrow()
     keys = common["key"].to_numpy().view("u8")
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((keys[order], common["n"].to_numpy()[order], build_filter(training, words, total)))
+    fits = total * BITS_PER_TOKEN <= FILTER_BITS
+    whole = build_filter(training, words, total) if fits else None
+    shared = spark.sparkContext.broadcast((keys[order], common["n"].to_numpy()[order], whole))
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scored(batches: Iterator[pd.DataFrame], found_counts: KnownCounts | None = None) -> Iterator[pd.DataFrame]:
         known, counts, model = shared.value
+        model = found_counts or model
         for batch in batches:
             done = 0
             for tokens, lengths in token_chunks(batch["text"], SCORED_AT_ONCE):
@@ -265,12 +341,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
                 })
 
     kind = docs.schema[id_column].dataType.simpleString()
-    partial = written(
-        source.mapInPandas(
-            scored, f"id {kind}, held_out boolean, n_tokens long, common_tokens long, common_score double, score double, rare array<long>"
-        ).withColumn("row", F.monotonically_increasing_id()),
-        "scores",
-    )
+    measures = "held_out boolean, n_tokens long, common_tokens long, common_score double, score double, rare array<long>"
+    if fits:
+        scores = source.mapInPandas(scored, f"id {kind}, {measures}")
+    else:
+        groups, levels, segments = with_levels(source, training, words, total)
+
+        def scored_group(group: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+            texts = pd.DataFrame({c: list(group[c].iloc[0]) for c in ("id", "held_out", "text")})
+            of_grams = np.frombuffer(b"".join(found.sort_values("segment")["levels"]), "u1")
+            counts = KnownCounts(gram_keys(joined_tokens(texts["text"])[0], segments)[0], of_grams)
+            return pd.concat(scored([texts], counts))
+
+        scores = groups.groupBy("group").cogroup(levels.groupBy("group")).applyInPandas(scored_group, f"id string, {measures}")
+        scores = scores.withColumn("id", F.col("id").cast(kind))
+    partial = written(scores.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = partial.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(max(size, 0.5))))
     sums = (

@@ -229,6 +229,22 @@ def test_count_filter_returns_quantised_counts(spark):
     assert np.mean(model.counts(np.arange(10_000, 20_000, dtype="u8")) > 0) < 0.05
 
 
+def test_large_filter_keeps_every_count(docs, monkeypatch):
+    """A filter too large to broadcast gives the same scores, and one more segment for so many more tokens."""
+    held_out = F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False))
+    scores = lambda: Counter((r.doc_id, r.n_known, round(r.base_score, 4), round(r.score, 4)) for r in ngram_model.score_texts(docs, held_out).collect())
+    monkeypatch.setattr(ngram_model, "SEGMENT_BITS", 1 << 14)
+    whole = scores()
+    monkeypatch.setattr(ngram_model, "FILTER_BITS", 1 << 10)
+    assert scores() == whole
+
+
+def test_filter_grows_with_the_text(spark):
+    for tokens in (1 << 20, 1 << 28, 1 << 32):
+        segments, bits = ngram_model.filter_shape(spark, tokens)
+        assert bits <= ngram_model.SEGMENT_BITS and segments * bits > 0.99 * tokens * ngram_model.BITS_PER_TOKEN
+
+
 def test_repeat_and_line_counts():
     text = "a b c d\na b c x\n\nsame line\nsame line\n # |"
     assert fertility.text_counts(text) == (14, 26, 2, 1, 6)
