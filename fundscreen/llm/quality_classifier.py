@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,9 +106,9 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
 
 
 def dictionary_of(cuts: list[bytes]) -> bytes:
-    """Whole excerpts up to the dictionary's size, in an order that does not depend on the rows'."""
+    """Different whole excerpts up to the dictionary's size, in an order that depends on neither the rows' nor the texts'."""
     held, size = [], 0
-    for cut in sorted(cuts, key=lambda c: c[::-1]):
+    for cut in sorted(set(cuts), key=lambda c: (xxhash.xxh64_intdigest(c), c)):
         if size + len(cut) <= DICTIONARY_BYTES:
             held.append(cut)
             size += len(cut)

@@ -335,6 +335,13 @@ def test_quality_on_held_out_texts(spark, empty):
     assert {r.s for r in table.limit(3).select(quality_classifier.quality_score(table, none).alias("s")).collect()} == {0.5}
 
 
+def test_dictionary_holds_each_excerpt_once():
+    different = [t.encode()[:1500] for t in texts(100, 23)]
+    held = quality_classifier.dictionary_of([*different, *[b"a text with many copies " * 50] * 1000])
+    assert all(cut in held for cut in different)
+    assert held.count(b"a text with many copies " * 50) == 1
+
+
 def test_language_on_held_out_texts(spark):
     def written_in(letters, seed):
         draw = random.Random(seed)
