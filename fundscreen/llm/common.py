@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,12 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character as it is."""
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def fold(id_column: str, folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo ``folds``; a NULL id is in fold 0."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")), F.lit(0)) % folds

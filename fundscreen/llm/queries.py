@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscreen.llm import (
-    byte_bpe, exact_dedup, fertility, language_id, ngram_model, packing, quality_classifier, simhash, token_files, toxicity,
+    byte_bpe, collocations, exact_dedup, fertility, language_id, line_dedup, ngram_model, packing, periodic_runs, quality_classifier,
+    simhash, token_files, toxicity,
 )
 from fundscreen.llm.common import fold, new_folder, read_table
 from fundscreen.llm.tokens import tokenizer_file
@@ -80,3 +81,31 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     found = language_id.language_of(docs.select("doc_id", "text"), docs.where(~held_out).select("doc_id", "lang"))
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that most belong together."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def texts_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share, as a checksum."""
+    cleaned = line_dedup.drop_frequent_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the run that repeats most often, and checksums
+    of the list of runs and of the text with each run cut to one period.
+
+    Of runs that repeat equally often the first counts, then that of the shortest period.
+    """
+    found = periodic_runs.find_periodic_runs(docs)
+    oftener = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(oftener(run, best), run).otherwise(best))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
