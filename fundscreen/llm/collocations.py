@@ -1,24 +1,131 @@
 """Mining phrases whose words belong together.
 
-Every word occurrence starts one phrase of up to three words, and these are counted once. The
+Every word occurrence starts one phrase of up to three words, and only these are counted. The
 counts of all shorter phrases follow from them, because every occurrence of a phrase begins
-exactly one of the longer ones. What is frequent is kept as a stream of counts, and merge
-joins in the order of the phrases' first parts and of their last parts bring in the left,
-right and extension counts.
+exactly one of the longer ones.
+
+1. A task counts the phrases of a few million words, lines them up so that phrases with the
+   same beginning stand together, and sends them off as compressed blocks.
+2. The blocks of one range of beginnings are merged, which gives the counts of its phrases of
+   two and three words, and part of the counts of single words.
+3. What is frequent is kept as a stream of counts. Merge joins in the order of the phrases'
+   first parts and of their last parts bring in the left, right and extension counts.
 """
 
 from __future__ import annotations
 
+import itertools
+import re
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscreen.llm.common import ascii_lower, text_or_empty, written
+from fundscreen.llm.common import text_or_empty, written
 
-#: Phrases never cross these characters.
-STOPS = r"[.,;:!?\x0A-\x0D]"
-BLANKS = r"[\x20\x09]+"
+#: Phrases never cross a character of ``.,;:!?`` or a line end; all of them become a line feed.
+STOPS = bytes.maketrans(b".,;:!?\n\v\f\r", b"\n" * 10)
+TOKEN = re.compile(rb"[^ \t\n]+|\n")
 LONGEST = 3
 UNKNOWN = "und"
+#: Tokens counted at once by a task, and bytes of text whose phrases are merged at once.
+COUNTED_AT_ONCE = 1 << 21
+MERGED_AT_ONCE = 24 << 20
+BLOCKS = "lang string, part long, phrases binary, counts binary"
+COUNTS = "lang string, phrase string, words int, n long"
+
+
+def phrase_blocks(langs: list[str], texts: list[np.ndarray], numbers: dict[bytes, int], parts: int) -> pd.DataFrame:
+    """The phrases that start at the words of some texts, as one block for each language and part.
+
+    A text is the numbers of its tokens; 0 is the end of a piece.
+    """
+    names, lang = np.unique(langs, return_inverse=True)
+    first = np.concatenate(texts)
+    second = np.append(first[1:], 0)
+    third = np.where(second == 0, 0, np.append(second[1:], 0))
+    starts = pd.DataFrame({"lang": np.repeat(lang, [len(t) for t in texts]), "first": first, "second": second, "third": third})
+    # Sorted by its numbers, so phrases that begin alike are neighbours.
+    counts = starts[first != 0].groupby(list(starts.columns)).size().reset_index(name="n")
+
+    hashes = np.fromiter(map(zlib.crc32, numbers), "u8", len(numbers))
+    part = (hashes[counts["first"]] * np.uint64(0x9E3779B1) + hashes[counts["second"]]) % np.uint64(parts)
+    group = counts["lang"].to_numpy("i8") * parts + part.astype("i8")
+    counts = counts.iloc[np.argsort(group, kind="stable")]
+    group = np.sort(group, kind="stable")
+    edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+
+    words = pa.array([None, *itertools.islice(numbers, 1, None)], pa.binary())
+    columns = [words.take(pa.array(counts[c].to_numpy())) for c in ("first", "second", "third")]
+    phrases = pc.binary_join_element_wise(*columns, b" ", null_handling="skip")
+    lines = pc.binary_join_element_wise(phrases, b"", b"\n")
+    ends, data = np.frombuffer(lines.buffers()[1], "i4"), lines.buffers()[2]
+    n, compress = counts["n"].to_numpy("<u4"), zstandard.ZstdCompressor(level=3).compress
+    rows = [
+        (names[group[a] // parts], group[a] % parts, compress(data[int(ends[a]) : int(ends[b])]), compress(n[a:b].tobytes()))
+        for a, b in zip(edges, edges[1:])
+    ]
+    return pd.DataFrame(rows, columns=["lang", "part", "phrases", "counts"])
+
+
+def merged_counts(blocks: pd.DataFrame, min_count: int) -> pd.DataFrame:
+    """The frequent phrases of two and three words of one part, and its share of all single words."""
+    expand = zstandard.ZstdDecompressor().decompress
+    lines = [pc.split_pattern(pa.array([expand(b)[:-1]], pa.binary()).cast(pa.string()), "\n").flatten() for b in blocks["phrases"]]
+    counts = [np.frombuffer(expand(b), "<u4").astype("i8") for b in blocks["counts"]]
+    sent = pa.table({"phrase": pa.chunked_array(lines), "n": pa.chunked_array(counts)})
+    starts = summed(sent)
+    words = pc.split_pattern(starts["phrase"], " ")
+    length = pc.list_value_length(words)
+    found = [(LONGEST, starts.filter(pc.and_(pc.equal(length, LONGEST), pc.greater_equal(starts["n"], min_count))))]
+    for size, least in ((2, min_count), (1, 1)):
+        enough = pc.greater_equal(length, size)
+        beginnings = pc.binary_join(pc.list_slice(words.filter(enough), 0, size), " ")
+        shorter = summed(pa.table({"phrase": beginnings, "n": starts["n"].filter(enough)}))
+        found.append((size, shorter.filter(pc.greater_equal(shorter["n"], least))))
+    rows = pd.concat([table.to_pandas().assign(words=size) for size, table in found])
+    return rows.assign(lang=blocks["lang"].iloc[0])[["lang", "phrase", "words", "n"]]
+
+
+def summed(table: pa.Table) -> pa.Table:
+    return table.group_by("phrase", use_threads=False).aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
+
+
+def phrase_counts(docs: DataFrame, min_count: int, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
+    """(lang, phrase, words, n): all single words, and the phrases of two and three words that occur often enough.
+
+    A word may have several rows, whose counts add up.
+    """
+    lang = F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN))
+    source = docs.select(lang.alias("lang"), text_or_empty(text_column).alias("text"))
+    size = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = 1 + size // MERGED_AT_ONCE
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        langs, texts, held = [], [], 0
+        for batch in batches:
+            for name, text in zip(batch["lang"], batch["text"]):
+                if not texts:
+                    numbers = defaultdict(itertools.count(1).__next__, {b"\n": 0})
+                tokens = TOKEN.findall(text.encode().lower().translate(STOPS) + b"\n")
+                langs.append(name)
+                texts.append(np.fromiter(map(numbers.__getitem__, tokens), "i8", len(tokens)))
+                held += len(tokens)
+                if held >= COUNTED_AT_ONCE:
+                    yield phrase_blocks(langs, texts, numbers, parts)
+                    langs, texts, held = [], [], 0
+        if texts:
+            yield phrase_blocks(langs, texts, numbers, parts)
+
+    merge = lambda rows: merged_counts(rows, min_count)
+    return source.mapInPandas(blocks, BLOCKS).groupBy("lang", "part").applyInPandas(merge, COUNTS)
 
 
 def part_of(phrase: str, words: int | Column) -> Column:
@@ -26,37 +133,33 @@ def part_of(phrase: str, words: int | Column) -> Column:
     return F.call_function("substring_index", F.col(phrase), F.lit(" "), words if isinstance(words, Column) else F.lit(words))
 
 
-def phrase_counts(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
-    """(lang, phrase, n): how often each phrase of up to three words starts at a word.
-
-    Near the end of a piece the phrase is shorter, so every word occurrence counts once.
-    """
-    pieces = F.split(ascii_lower(text_or_empty(text_column)), STOPS, -1)
-    lang = F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN))
-    words = docs.select(lang.alias("lang"), F.explode(pieces).alias("piece")).select(
-        "lang", F.filter(F.split("piece", BLANKS, -1), lambda word: word != "").alias("words")
-    )
-    # Shifted copies of the words side by side: the word, the next one and the one after that.
-    shifted = [F.slice("words", i + 1, F.greatest(F.size("words") - i, F.lit(0))) for i in range(1, LONGEST)]
-    starts = words.where(F.size("words") > 0).select("lang", F.explode(F.arrays_zip("words", *[s.alias(f"next{i}") for i, s in enumerate(shifted)])).alias("at"))
-    phrase = F.concat_ws(" ", "at.words", *[f"at.next{i}" for i in range(LONGEST - 1)])
-    return starts.select("lang", phrase.alias("phrase")).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("n"))
+def rank_phrases(counts: DataFrame, min_count: int, top: int, cover_pct: int) -> DataFrame:
+    """The best phrases of each language, from a table like that of ``phrase_counts``."""
+    single = counts.where("words = 1")
+    totals = single.groupBy("lang").agg(F.sum("n").alias("n"))
+    known = counts.where("words > 1").unionByName(single.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
+    def merged(rows: DataFrame, part: str, name: str) -> DataFrame:
+        """``rows`` with the count of one of their parts, both streams in the order of that part."""
+        return rows.join(known.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)).hint("merge"), ["lang", part])
 
-def word_count(phrase: str) -> Column:
-    return F.char_length(phrase) - F.char_length(F.replace(phrase, F.lit(" "))) + 1
+    cuts = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
+    cuts = cuts.select("*", part_of("phrase", F.col("cut")).alias("head"), part_of("phrase", F.col("cut") - F.col("words")).alias("tail"))
+    both = merged(merged(cuts, "head", "l"), "tail", "r")
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in "alr"}
+    score = F.call_function("div", exact["a"] * exact["a"] * F.lit(1_000_000).cast("decimal(7,0)"), exact["l"] * exact["r"])
+    scored = both.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best"))
 
+    inner = F.array(part_of("phrase", LONGEST - 1), part_of("phrase", 1 - LONGEST))
+    longer = counts.where(F.col("words") == LONGEST).select("lang", F.explode(inner).alias("phrase"), "n")
+    covers = longer.groupBy("lang", "phrase").agg(F.max("n").alias("covered"))
+    free = scored.join(covers.hint("merge"), ["lang", "phrase"], "left").where(F.coalesce(F.col("covered") * 100 < F.col("a") * cover_pct, F.lit(True)))
 
-def frequent_phrases(counts: DataFrame, min_count: int) -> DataFrame:
-    """(lang, phrase, words, n) of all phrases of one to three words that occur often enough."""
-    sized = counts.withColumn("words", word_count("phrase"))
-    longest = sized.where((F.col("words") == LONGEST) & (F.col("n") >= min_count)).select("lang", "phrase", "words", "n")
-    lengths = F.sequence(F.lit(1), F.least("words", F.lit(LONGEST - 1)))
-    shorter = (
-        sized.select("lang", "phrase", "n", F.explode(lengths).alias("words")).select("lang", part_of("phrase", F.col("words")).alias("phrase"), "words", "n")
-        .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    order = Window.partitionBy("lang").orderBy(F.col("best.score").desc(), F.col("a").desc(), "phrase")
+    ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.join(totals, "lang").select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", F.col("best.score").cast("long").alias("score")
     )
-    return longest.unionByName(shorter)
 
 
 def collocations(
@@ -74,31 +177,4 @@ def collocations(
     phrases, repeated rows count each time, and other columns are ignored. An empty table
     gives no rows. Arithmetic is exact up to 10 ** 15 occurrences of a phrase.
     """
-    counts = phrase_counts(docs, lang_column, text_column)
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
-    known = written(frequent_phrases(counts, min_count), "phrase-counts")
-
-    parts = known.select("lang", F.col("phrase").alias("part"), F.col("n").alias("part_n"))
-    cuts = known.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("cut"))
-    cuts = cuts.select("*", part_of("phrase", F.col("cut")).alias("head"), part_of("phrase", F.col("cut") - F.col("words")).alias("tail"))
-
-    def merged(rows: DataFrame, part: str, name: str) -> DataFrame:
-        """``rows`` with the count of one of their parts, both streams in the order of that part."""
-        return rows.join(parts.select("lang", F.col("part").alias(part), F.col("part_n").alias(name)).hint("merge"), ["lang", part])
-
-    both = merged(merged(cuts, "head", "l"), "tail", "r")
-    exact = {c: F.col(c).cast("decimal(18,0)") for c in "alr"}
-    score = F.call_function("div", exact["a"] * exact["a"] * F.lit(1_000_000).cast("decimal(7,0)"), exact["l"] * exact["r"])
-    least = F.min(F.struct(score.alias("score"), "cut", "l", "r"))
-    scored = both.groupBy("lang", "phrase", "words", "a").agg(least.alias("best"))
-
-    longer = known.where(F.col("words") == LONGEST)
-    inner = F.array(part_of("phrase", LONGEST - 1), part_of("phrase", 1 - LONGEST))
-    covers = longer.select("lang", F.explode(inner).alias("phrase"), "n").groupBy("lang", "phrase").agg(F.max("n").alias("covered"))
-    free = scored.join(covers.hint("merge"), ["lang", "phrase"], "left").where(F.coalesce(F.col("covered") * 100 < F.col("a") * cover_pct, F.lit(True)))
-
-    order = Window.partitionBy("lang").orderBy(F.col("best.score").desc(), F.col("a").desc(), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", F.col("best.score").cast("long").alias("score")
-    )
+    return rank_phrases(written(phrase_counts(docs, min_count, lang_column, text_column), "phrase-counts"), min_count, top, cover_pct)

@@ -85,14 +85,10 @@ def test_phrases_equal_a_plain_count(docs, rows, min_count, top, cover_pct):
 
 
 def test_phrase_scores_are_exact_beyond_64_bits(spark):
-    counts = spark.createDataFrame([("en", "a b", 3_000_000_019), ("en", "a c", 5), ("en", "b", 7)], "lang string, phrase string, n long")
-    original, collocations.phrase_counts = collocations.phrase_counts, lambda *_: counts
-    try:
-        found = collocations.collocations(counts, 1).where("phrase = 'a b'").first()
-    finally:
-        collocations.phrase_counts = original
-    a, left, right = 3_000_000_019, 3_000_000_024, 7
-    assert (found.a, found.l, found.r, found.score) == (a, left, right, 1_000_000 * a * a // (left * right))
+    a, left, right = 3_000_000_019, 3_000_000_024, 3_000_000_020
+    counts = [("en", "a b", 2, a), ("en", "a", 1, left - 4), ("en", "a", 1, 4), ("en", "b", 1, right)]
+    found = collocations.rank_phrases(spark.createDataFrame(counts, collocations.COUNTS), 10, 9, 50).first()
+    assert (found.a, found.l, found.r, found.n, found.score) == (a, left, right, left + right, 1_000_000 * a * a // (left * right))
 
 
 def test_no_rows_give_no_phrases(empty):
