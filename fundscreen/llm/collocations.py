@@ -6,8 +6,8 @@ exactly one of the longer ones.
 
 1. A task counts the phrases of a few million words, lines them up so that phrases with the
    same beginning stand together, and sends them off as compressed blocks.
-2. The blocks of one range of beginnings are merged, which gives the counts of its phrases of
-   two and three words, and part of the counts of single words.
+2. The blocks with the same beginnings are merged, which gives the counts of their phrases.
+   Single words are summed up by the same tasks before and travel in blocks of their own.
 3. What is frequent is kept as a stream of counts. Merge joins in the order of the phrases'
    first parts and of their last parts bring in the left, right and extension counts.
 """
@@ -36,72 +36,83 @@ TOKEN = re.compile(rb"[^ \t\n]+|\n")
 LONGEST = 3
 UNKNOWN = "und"
 #: Tokens counted at once by a task, and bytes of text whose phrases are merged at once.
-COUNTED_AT_ONCE = 1 << 21
-MERGED_AT_ONCE = 24 << 20
-BLOCKS = "lang string, part long, phrases binary, counts binary"
+COUNTED_AT_ONCE = 1 << 19
+MERGED_AT_ONCE = 16 << 20
+BLOCKS = "lang string, part long, longest int, phrases binary, counts binary"
 COUNTS = "lang string, phrase string, words int, n long"
 
 
-def phrase_blocks(langs: list[str], texts: list[np.ndarray], numbers: dict[bytes, int], parts: int) -> pd.DataFrame:
-    """The phrases that start at the words of some texts, as one block for each language and part.
+def packed_blocks(counts: pd.DataFrame, names: np.ndarray, numbers: dict[bytes, int], parts: int) -> pd.DataFrame:
+    """Phrases, given as a column for each of their words, and their counts ``n``: a block for each language and part.
 
-    A text is the numbers of its tokens; 0 is the end of a piece.
+    A part holds all phrases with the same first two words, or the same single words.
     """
-    names, lang = np.unique(langs, return_inverse=True)
-    first = np.concatenate(texts)
-    second = np.append(first[1:], 0)
-    third = np.where(second == 0, 0, np.append(second[1:], 0))
-    starts = pd.DataFrame({"lang": np.repeat(lang, [len(t) for t in texts]), "first": first, "second": second, "third": third})
-    # Sorted by its numbers, so phrases that begin alike are neighbours.
-    counts = starts[first != 0].groupby(list(starts.columns)).size().reset_index(name="n")
-
     hashes = np.fromiter(map(zlib.crc32, numbers), "u8", len(numbers))
-    part = (hashes[counts["first"]] * np.uint64(0x9E3779B1) + hashes[counts["second"]]) % np.uint64(parts)
-    group = counts["lang"].to_numpy("i8") * parts + part.astype("i8")
-    counts = counts.iloc[np.argsort(group, kind="stable")]
-    group = np.sort(group, kind="stable")
-    edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+    columns = [c for c in counts.columns if c not in ("lang", "n")]
+    key = sum(hashes[counts[c]] * np.uint64(2 * i + 1) for i, c in enumerate(columns[:2]))
+    group = counts["lang"].to_numpy("i8") * parts + (key % np.uint64(parts)).astype("i8")
+    order = np.argsort(group, kind="stable")
+    counts, group = counts.iloc[order], group[order]
 
     words = pa.array([None, *itertools.islice(numbers, 1, None)], pa.binary())
-    columns = [words.take(pa.array(counts[c].to_numpy())) for c in ("first", "second", "third")]
-    phrases = pc.binary_join_element_wise(*columns, b" ", null_handling="skip")
+    phrases = pc.binary_join_element_wise(*[words.take(pa.array(counts[c].to_numpy())) for c in columns], b" ", null_handling="skip")
     lines = pc.binary_join_element_wise(phrases, b"", b"\n")
     ends, data = np.frombuffer(lines.buffers()[1], "i4"), lines.buffers()[2]
     n, compress = counts["n"].to_numpy("<u4"), zstandard.ZstdCompressor(level=3).compress
+    edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
     rows = [
-        (names[group[a] // parts], group[a] % parts, compress(data[int(ends[a]) : int(ends[b])]), compress(n[a:b].tobytes()))
+        (names[group[a] // parts], group[a] % parts, len(columns), compress(data[int(ends[a]) : int(ends[b])]), compress(n[a:b].tobytes()))
         for a, b in zip(edges, edges[1:])
     ]
-    return pd.DataFrame(rows, columns=["lang", "part", "phrases", "counts"])
+    return pd.DataFrame(rows, columns=["lang", "part", "longest", "phrases", "counts"])
+
+
+def phrase_blocks(langs: list[str], texts: list[np.ndarray], numbers: dict[bytes, int], parts: int) -> pd.DataFrame:
+    """The phrases that start at the words of some texts, and the words themselves.
+
+    A text is the numbers of its tokens; 0 is the end of a piece.
+    """
+    names, lang = np.unique(langs, return_inverse=True)
+    first = np.concatenate(texts)
+    second = np.append(first[1:], 0)
+    third = np.where(second == 0, 0, np.append(second[1:], 0))
+    starts = pd.DataFrame({"lang": np.repeat(lang, [len(t) for t in texts]), "first": first, "second": second, "third": third})[first != 0]
+    # Sorted by the words' numbers, so phrases that begin alike are neighbours.
+    phrases = starts.groupby(["lang", "first", "second", "third"]).size().reset_index(name="n")
+    words = phrases.groupby(["lang", "first"])["n"].sum().reset_index()
+    return pd.concat([packed_blocks(counts, names, numbers, parts) for counts in (phrases, words) if len(counts)])
+
+
+def summed(phrases: pa.Array, counts: pa.Array) -> pa.Table:
+    table = pa.table({"phrase": phrases, "n": counts}).group_by("phrase", use_threads=False)
+    return table.aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
 
 
 def merged_counts(blocks: pd.DataFrame, min_count: int) -> pd.DataFrame:
-    """The frequent phrases of two and three words of one part, and its share of all single words."""
+    """The frequent phrases of one part, and under the phrase NULL how many words it has in all."""
     expand = zstandard.ZstdDecompressor().decompress
-    lines = [pc.split_pattern(pa.array([expand(b)[:-1]], pa.binary()).cast(pa.string()), "\n").flatten() for b in blocks["phrases"]]
-    counts = [np.frombuffer(expand(b), "<u4").astype("i8") for b in blocks["counts"]]
-    sent = pa.table({"phrase": pa.chunked_array(lines), "n": pa.chunked_array(counts)})
-    starts = summed(sent)
-    words = pc.split_pattern(starts["phrase"], " ")
-    length = pc.list_value_length(words)
-    found = [(LONGEST, starts.filter(pc.and_(pc.equal(length, LONGEST), pc.greater_equal(starts["n"], min_count))))]
-    for size, least in ((2, min_count), (1, 1)):
-        enough = pc.greater_equal(length, size)
-        beginnings = pc.binary_join(pc.list_slice(words.filter(enough), 0, size), " ")
-        shorter = summed(pa.table({"phrase": beginnings, "n": starts["n"].filter(enough)}))
-        found.append((size, shorter.filter(pc.greater_equal(shorter["n"], least))))
-    rows = pd.concat([table.to_pandas().assign(words=size) for size, table in found])
-    return rows.assign(lang=blocks["lang"].iloc[0])[["lang", "phrase", "words", "n"]]
-
-
-def summed(table: pa.Table) -> pa.Table:
-    return table.group_by("phrase", use_threads=False).aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
+
+    def sent(longest: int) -> pa.Table:
+        own = blocks[blocks["longest"] == longest]
+        lines = [pc.split_pattern(pa.array([expand(b)[:-1]], pa.binary()).cast(pa.string()), "\n").flatten() for b in own["phrases"]]
+        counts = [np.frombuffer(expand(b), "<u4").astype("i8") for b in own["counts"]]
+        return summed(pa.chunked_array(lines, pa.string()), pa.chunked_array(counts, pa.int64()))
+
+    words, starts = sent(1), sent(LONGEST)
+    split = pc.split_pattern(starts["phrase"], " ")
+    length = pc.list_value_length(split)
+    pairs = pc.greater_equal(length, 2)
+    beginnings = pc.binary_join(pc.list_slice(split.filter(pairs), 0, 2), " ")
+    found = {1: words, 2: summed(beginnings, starts["n"].filter(pairs)), LONGEST: starts.filter(pc.equal(length, LONGEST))}
+    rows = [table.filter(pc.greater_equal(table["n"], min_count)).to_pandas().assign(words=size) for size, table in found.items()]
+    total = pd.DataFrame({"phrase": [None], "n": [pc.sum(words["n"]).as_py() or 0], "words": [0]})
+    return pd.concat([*rows, total]).assign(lang=blocks["lang"].iloc[0])[["lang", "phrase", "words", "n"]]
 
 
 def phrase_counts(docs: DataFrame, min_count: int, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
-    """(lang, phrase, words, n): all single words, and the phrases of two and three words that occur often enough.
+    """(lang, phrase, words, n) of all phrases of one to three words that occur often enough.
 
-    A word may have several rows, whose counts add up.
+    The counts of rows with the phrase NULL add up to all words of the language.
     """
     lang = F.coalesce(F.col(lang_column).cast("string"), F.lit(UNKNOWN))
     source = docs.select(lang.alias("lang"), text_or_empty(text_column).alias("text"))
@@ -133,11 +144,10 @@ def part_of(phrase: str, words: int | Column) -> Column:
     return F.call_function("substring_index", F.col(phrase), F.lit(" "), words if isinstance(words, Column) else F.lit(words))
 
 
-def rank_phrases(counts: DataFrame, min_count: int, top: int, cover_pct: int) -> DataFrame:
+def rank_phrases(counts: DataFrame, top: int, cover_pct: int) -> DataFrame:
     """The best phrases of each language, from a table like that of ``phrase_counts``."""
-    single = counts.where("words = 1")
-    totals = single.groupBy("lang").agg(F.sum("n").alias("n"))
-    known = counts.where("words > 1").unionByName(single.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    totals = counts.where("phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    known = counts.where("phrase is not null")
 
     def merged(rows: DataFrame, part: str, name: str) -> DataFrame:
         """``rows`` with the count of one of their parts, both streams in the order of that part."""
@@ -177,4 +187,4 @@ def collocations(
     phrases, repeated rows count each time, and other columns are ignored. An empty table
     gives no rows. Arithmetic is exact up to 10 ** 15 occurrences of a phrase.
     """
-    return rank_phrases(written(phrase_counts(docs, min_count, lang_column, text_column), "phrase-counts"), min_count, top, cover_pct)
+    return rank_phrases(written(phrase_counts(docs, min_count, lang_column, text_column), "phrase-counts"), top, cover_pct)

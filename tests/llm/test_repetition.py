@@ -86,8 +86,8 @@ def test_phrases_equal_a_plain_count(docs, rows, min_count, top, cover_pct):
 
 def test_phrase_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_019, 3_000_000_024, 3_000_000_020
-    counts = [("en", "a b", 2, a), ("en", "a", 1, left - 4), ("en", "a", 1, 4), ("en", "b", 1, right)]
-    found = collocations.rank_phrases(spark.createDataFrame(counts, collocations.COUNTS), 10, 9, 50).first()
+    counts = [("en", "a b", 2, a), ("en", "a", 1, left), ("en", "b", 1, right), ("en", None, 0, left), ("en", None, 0, right)]
+    found = collocations.rank_phrases(spark.createDataFrame(counts, collocations.COUNTS), 9, 50).first()
     assert (found.a, found.l, found.r, found.n, found.score) == (a, left, right, left + right, 1_000_000 * a * a // (left * right))
 
 
