@@ -36,8 +36,8 @@ TOKEN = re.compile(rb"[^ \t\n]+|\n")
 LONGEST = 3
 UNKNOWN = "und"
 #: Tokens counted at once by a task, and bytes of text whose phrases are merged at once.
-COUNTED_AT_ONCE = 1 << 19
-MERGED_AT_ONCE = 16 << 20
+COUNTED_AT_ONCE = 1 << 18
+MERGED_AT_ONCE = 8 << 20
 BLOCKS = "lang string, part long, longest int, phrases binary, counts binary"
 COUNTS = "lang string, phrase string, words int, n long"
 
@@ -74,8 +74,8 @@ def phrase_blocks(langs: list[str], texts: list[np.ndarray], numbers: dict[bytes
     """
     names, lang = np.unique(langs, return_inverse=True)
     first = np.concatenate(texts)
-    second = np.append(first[1:], 0)
-    third = np.where(second == 0, 0, np.append(second[1:], 0))
+    second = np.append(first[1:], np.int32(0))
+    third = np.where(second == 0, np.int32(0), np.append(second[1:], np.int32(0)))
     starts = pd.DataFrame({"lang": np.repeat(lang, [len(t) for t in texts]), "first": first, "second": second, "third": third})[first != 0]
     # Sorted by the words' numbers, so phrases that begin alike are neighbours.
     phrases = starts.groupby(["lang", "first", "second", "third"]).size().reset_index(name="n")
@@ -127,7 +127,7 @@ def phrase_counts(docs: DataFrame, min_count: int, lang_column: str = "lang", te
                     numbers = defaultdict(itertools.count(1).__next__, {b"\n": 0})
                 tokens = TOKEN.findall(text.encode().lower().translate(STOPS) + b"\n")
                 langs.append(name)
-                texts.append(np.fromiter(map(numbers.__getitem__, tokens), "i8", len(tokens)))
+                texts.append(np.fromiter(map(numbers.__getitem__, tokens), "i4", len(tokens)))
                 held += len(tokens)
                 if held >= COUNTED_AT_ONCE:
                     yield phrase_blocks(langs, texts, numbers, parts)
