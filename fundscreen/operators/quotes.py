@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,10 +127,14 @@ def quote_fundamentals(
     identify a row of both inputs (a ticker, or a request and a ticker).
     """
     stamp = utc_timestamp(run_ts) if isinstance(run_ts, str) else run_ts
+    return with_price_ratios(latest_quotes.join(growth_debt.drop("fetched_at"), list(keys), "left"), stamp, keys, config)
+
+
+def with_price_ratios(quotes: DataFrame, stamp: Column, keep: Sequence[str], config: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The quote-based scorecard columns of quotes that already have growth and debt, beside the columns ``keep``."""
     zero = F.lit(0.0)
-    q = latest_quotes.join(growth_debt.drop("fetched_at"), list(keys), "left")
-    base = q.select(
-        *keys,
+    base = quotes.select(
+        *keep,
         F.col("shortName").alias("company"),
         F.col("sectorDisp").alias("sector"),
         F.col("industryDisp").alias("industry"),

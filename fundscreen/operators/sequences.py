@@ -71,6 +71,24 @@ def with_previous(
     )
 
 
+def running_product(
+    df: DataFrame, keys: Sequence[str], time_col: str, factor: Column, name: str, bucket_hours: int = DEFAULT_BUCKET_HOURS
+) -> DataFrame:
+    """Add ``name``: the product of ``factor`` over all rows of the key up to and including each row.
+
+    (keys, time) must be unique. Each time bucket has its own running product, and one
+    factor per bucket carries the product of all earlier ones.
+    """
+    tagged = df.select("*", _time_bucket(F.col(time_col), bucket_hours).alias("_b"), factor.alias("_f"))
+    so_far = Window.partitionBy(*keys, "_b").orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tagged.groupBy(*keys, "_b").agg(F.product("_f").alias("_f")).select(
+        *keys, "_b", F.coalesce(F.product("_f").over(earlier), F.lit(1.0)).alias("_carried")
+    )
+    inside = tagged.withColumn("_inside", F.product("_f").over(so_far))
+    return inside.join(carried, [*keys, "_b"]).withColumn(name, F.col("_carried") * F.col("_inside")).drop("_b", "_f", "_inside", "_carried")
+
+
 def grouped_median(
     df: DataFrame, keys: Sequence[str], value: str, name: str, pieces: int = 64, accuracy: int = 10_000
 ) -> DataFrame:
