@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundscreen.functions.columns import utc_hour_start
+from fundscreen.functions.columns import utc_date, utc_hour_start
 from fundscreen.operators import earnings, statements
 from fundscreen.operators.latest import newest_row
 from fundscreen.operators.quotes import normalise_quotes
 from fundscreen.operators.requests import parse_screen_requests
 from fundscreen.sources.schemas import LANDED_SCHEMAS
+from fundscreen.streaming.periods import read_summaries, summarise_touched
 from fundscreen.streaming.versioned import VersionedTable
 
 LATE_LIMIT = "10 days"
@@ -44,7 +45,7 @@ def read_landing_stream(spark: SparkSession, folder: str, table: str, files_per_
     return reader.parquet(folder)
 
 
-def _run(writer, once: bool) -> StreamingQuery:
+def started(writer, once: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 
@@ -104,7 +105,7 @@ def stream_latest_quotes(
     """
     upsert = _upsert(spark, table_path, lambda batch: _newest_quotes(normalise_quotes(batch)), _newest_quotes, full_every)
     stream = read_landing_stream(spark, landing, "quote_snapshots", files_per_batch)
-    return _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), once)
+    return started(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), once)
 
 
 def stream_statement_upserts(
@@ -125,7 +126,7 @@ def stream_statement_upserts(
     """
     upsert = _upsert(spark, table_path, statements.merge_lines, statements.merge_lines, full_every)
     stream = read_landing_stream(spark, landing, table, files_per_batch)
-    return _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), once)
+    return started(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), once)
 
 
 def stream_flatten_earnings(
@@ -151,45 +152,39 @@ def stream_flatten_earnings(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer, once)
+    return started(writer, once)
 
 
-def stream_counted_snapshots(
+def hourly_fetch_counts(snapshots: DataFrame) -> DataFrame:
+    """Distinct snapshots and tickers per one-hour window of fetch time."""
+    distinct = snapshots.select("period", "ticker", "fetched_at").distinct()
+    return distinct.groupBy("period", utc_hour_start("fetched_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_distinct("ticker").alias("tickers")
+    )
+
+
+def stream_hourly_fetch_counts(
     spark: SparkSession,
     landing: str,
-    output: str,
+    table_path: str,
     checkpoint: str,
     once: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append each distinct snapshot that lands within ten days of its fetch.
+    """Count the snapshots that land at most ten days after their fetch, by hour of fetch.
 
-    The watermark is on fetch time with a ten-day delay. A row counts exactly
-    when it lands at most ten days after its fetch, whatever the micro-batch
-    boundaries, and such a row is never behind the watermark: landing is in
-    order, so every fetch time seen earlier is at most its landing time.
+    A micro-batch counts anew only the days that it has snapshots of, so copies count once
+    however far apart they land. :func:`read_hourly_fetch_counts` reads the counts.
     """
-    snaps = read_landing_stream(spark, landing, "quote_snapshots", files_per_batch)
-    counted = (
-        snaps.where(F.col("landed_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {LATE_LIMIT}"))
-        .withWatermark("fetched_at", LATE_LIMIT)
-        .dropDuplicates(["ticker", "fetched_at"])
-        .select("ticker", "fetched_at", utc_hour_start("fetched_at").alias("window_start"))
-    )
-    writer = (
-        counted.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _run(writer, once)
+    in_time = F.col("landed_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {LATE_LIMIT}")
+    prepare = lambda batch: batch.where(in_time).select("ticker", "fetched_at", utc_date("fetched_at").alias("period")).distinct()
+    upsert = summarise_touched(table_path, prepare, hourly_fetch_counts)
+    stream = read_landing_stream(spark, landing, "quote_snapshots", files_per_batch)
+    return started(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), once)
 
 
-def hourly_fetch_counts(counted: DataFrame) -> DataFrame:
-    """Snapshots and distinct tickers per one-hour window of fetch time."""
-    return counted.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("snapshots"), F.count_distinct("ticker").alias("tickers")
-    )
+def read_hourly_fetch_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_summaries(spark, table_path).drop("period")
 
 
 def stream_request_scorecards(
@@ -221,4 +216,4 @@ def stream_request_scorecards(
 
     stream = read_landing_stream(spark, landing, "screen_requests", files_per_batch)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _run(writer, once)
+    return started(writer, once)

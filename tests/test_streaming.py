@@ -1,15 +1,19 @@
 """Streaming jobs end equal to their batch counterparts, across stops and restarts."""
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import same_value
 from fundscreen.operators import earnings, quotes, statements
 from fundscreen.plans.scorecard import scorecard_parts
 from fundscreen.plans.requests import REQUEST_SCORECARD_COLUMNS, score_parsed_requests
+from fundscreen.plans import market
 from fundscreen.sources.landed import Sources, read_landed
-from fundscreen.streaming import jobs
+from fundscreen.streaming import alerts, jobs
 from fundscreen.streaming.versioned import VersionedTable
 
 SLICES = 5
@@ -86,8 +90,8 @@ def test_hourly_counts_stream(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     land(spark, sf001, "quote_snapshots", landing)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    jobs.stream_counted_snapshots(spark, os.path.join(landing, "*"), out, ckpt, files_per_batch=1).awaitTermination()
-    result = jobs.hourly_fetch_counts(spark.read.parquet(out))
+    jobs.stream_hourly_fetch_counts(spark, os.path.join(landing, "*"), out, ckpt, files_per_batch=1).awaitTermination()
+    result = jobs.read_hourly_fetch_counts(spark, out)
     snaps = read_landed(spark, sf001, "quote_snapshots").where(
         F.col("landed_at") <= F.col("fetched_at") + F.expr("INTERVAL 10 days")
     ).select("ticker", "fetched_at").distinct()
@@ -97,6 +101,43 @@ def test_hourly_counts_stream(spark, sf001, scratch):
     assert_equal_tables(result, expected, ["window_start"])
 
 
+def test_a_snapshot_counts_until_ten_days_after_its_fetch(spark, scratch):
+    fetched = dt.datetime(2024, 1, 1, 5, 30)
+    late = fetched + dt.timedelta(days=10)
+    batches = [
+        [("A", late, late)], [("B", fetched, late), ("B", fetched, late)], [("B", fetched, late), ("C", fetched, late + dt.timedelta(microseconds=1))],
+    ]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, "ticker string, fetched_at timestamp, landed_at timestamp").write.parquet(f"{scratch}/landing/{i}")
+        jobs.stream_hourly_fetch_counts(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    hour = lambda t: t.replace(minute=0)
+    found = jobs.read_hourly_fetch_counts(spark, f"{scratch}/out").collect()
+    assert sorted(map(tuple, found)) == [(hour(fetched), 1, 1), (hour(late), 1, 1)]
+
+
+def plain_alerts(spark, data_dir):
+    """The alerts of all snapshots at once, one ticker after the other."""
+    slots = market.eps_history(spark, data_dir)
+    judged = alerts.entry_ranges(read_landed(spark, data_dir, "quote_snapshots"), slots).distinct().orderBy("ticker", "fetched_at").collect()
+    return {
+        tuple(r)[:4] for before, r in zip([None, *judged], judged)
+        if r.in_range and not (before and before.ticker == r.ticker and before.in_range)
+    }
+
+
+@pytest.mark.parametrize("order", ["landed_at", "fetched_at", "currentPrice"])
+def test_alerts_do_not_depend_on_landing_order_or_stops(spark, sf001, scratch, order):
+    landing, table, ckpt = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt"))
+    documents = read_landed(spark, sf001, "earnings_docs")
+    quotes_table = read_landed(spark, sf001, "quote_snapshots").withColumn("slice", F.ntile(4).over(Window.orderBy(order)))
+    for i in (2, 1, 4, 3):  # each slice is one run, so every run but the first is a restart
+        quotes_table.where(F.col("slice").isin(i, i % 4 + 1)).drop("slice").write.parquet(f"{landing}/{i}")
+        alerts.stream_entry_alerts(spark, f"{landing}/*", documents, table, ckpt).awaitTermination()
+    found = alerts.read_entry_alerts(spark, table).collect()
+    expected = plain_alerts(spark, sf001)
+    assert set(map(tuple, found)) == expected and len(found) == len(expected) > 0
+
+
 def test_request_scorecards_stream_exactly_once(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     land(spark, sf001, "screen_requests", landing, order="requested_at")
