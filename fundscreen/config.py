@@ -30,6 +30,12 @@ SCREENER_DEBT_LABEL = "LT Debt/Eq"
 
 EPS_SLOTS = 10
 
+# US dollars per unit of each currency, for scorecards in one currency.
+USD_RATES = {
+    "USD": 1.0, "EUR": 1.035, "GBP": 1.25, "CHF": 1.1, "CAD": 0.695, "AUD": 0.62, "SEK": 0.09,
+    "BRL": 0.16, "CNY": 0.137, "HKD": 0.129, "INR": 0.0117, "JPY": 0.0064, "KRW": 0.00068,
+}
+
 
 @dataclass(frozen=True)
 class ScreenConfig:

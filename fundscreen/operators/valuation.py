@@ -22,10 +22,6 @@ from fundscreen.functions.columns import count_true, nan_to_null, r2
 from fundscreen.operators.earnings import SLOT_COLUMNS
 from fundscreen.operators.quotes import preconditions
 
-STATEMENT_COLUMNS = [
-    "total_revenue_m", "pretax_income_m", "total_assets_m", "current_assets_m",
-    "current_liabilities_m", "long_term_debt_m", "net_current_assets_m",
-]
 VALUATION_COLUMNS = [
     "recent_eps_avg", "older_eps_avg", "growth", "growth_pct",
     "intrinsic_value", "margin_of_safety", "max_entry_price",
@@ -73,11 +69,6 @@ def valuation_columns(config: ScreenConfig = DEFAULT_CONFIG) -> dict[str, Column
     }
 
 
-def with_valuation(df: DataFrame, config: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add the seven valuation columns; needs eps_y0..eps_y9, eps_ttm and price."""
-    return df.withColumns(valuation_columns(config))
-
-
 def with_rules(df: DataFrame, year: Column, config: ScreenConfig = DEFAULT_CONFIG, missing: str = STRICT) -> DataFrame:
     """Add preconditions, the ten rules and the point count.
 

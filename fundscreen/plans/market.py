@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscreen.config import DEFAULT_AS_OF_YEAR, DEFAULT_RUN_TS
+from fundscreen.config import DEFAULT_AS_OF_YEAR, DEFAULT_RUN_TS, USD_RATES
 from fundscreen.operators import earnings, quotes, statements, summaries
 from fundscreen.operators.dividends import dividend_record as _dividend_record
 from fundscreen.operators.sequences import written_once
 from fundscreen.operators.valuation import COMPAT, RULE_COLUMNS, VALUATION_COLUMNS
-from fundscreen.plans.scorecard import build_scorecard, scorecard_parts
+from fundscreen.plans.scorecard import build_scorecard, converted_scorecard, scorecard_parts
 from fundscreen.sources.landed import Sources, read_landed
 from fundscreen.sources.sinks import publish
 
@@ -53,6 +53,11 @@ def scorecard_compat(spark: SparkSession, data_dir: str, year: int = DEFAULT_AS_
     return card.select("ticker", *RULE_COLUMNS, "test_points", "max_entry_price")
 
 
+def usd_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard of every quoted ticker with its money amounts in US dollars."""
+    return converted_scorecard(Sources.load(spark, data_dir), USD_RATES)
+
+
 def quote_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fundamentals_table(spark, data_dir)
 

@@ -1,11 +1,11 @@
 """Restartable processing of pending screening requests.
 
-Requests are processed in chunks in request-id order. A chunk's rows are
-written with dynamic partition overwrite into the output folder, partitioned by
-request id, so rewriting a request replaces whatever a stopped attempt left of
-it. Only after its rows are written are the chunk's request ids appended to the
-done log; a restart skips requests found there. A stop at any point therefore
-leaves every request either complete and logged, or to be rewritten in full.
+Requests are processed in chunks in request-id order. A chunk's rows go to a
+folder of the output that is named by its first request. Only after they are
+written are the chunk's request ids appended to the done log; a restart skips
+requests found there. A stopped chunk is thus the first one of the restart, begins
+with the same request, and replaces whatever the stopped attempt left. Files follow
+the chunks, however many requests there are.
 
 When the session names a checkpoint folder (``spark.checkpoint.dir``), the
 per-ticker reductions that every chunk joins are written there once per run.
@@ -69,13 +69,7 @@ def resume_requests(
         if _exists(spark, done_log):
             chunk = chunk.join(spark.read.schema(_DONE).parquet(done_log), "request_id", "left_anti")
         rows = score_parsed_requests(parts, req.parse_screen_requests(chunk)).select(*REQUEST_SCORECARD_COLUMNS)
-        (
-            rows.repartition("request_id")  # one file per request
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("request_id")
-            .parquet(output)
-        )
+        rows.write.mode("overwrite").parquet(f"{output}/chunk={bound['lo']}")
         chunk.select("request_id").write.mode("append").parquet(done_log)
         processed += 1
     return processed

@@ -11,16 +11,18 @@ side's size is measured at run time.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscreen.config import DEFAULT_AS_OF_YEAR, DEFAULT_CONFIG, DEFAULT_RUN_TS, ScreenConfig
+from fundscreen.functions.columns import r2
 from fundscreen.operators import dividends, earnings, quotes, statements
 from fundscreen.operators.earnings import SLOT_COLUMNS
 from fundscreen.operators.quotes import FUNDAMENTAL_COLUMNS
-from fundscreen.operators.valuation import COMPAT, RULE_COLUMNS, STRICT, VALUATION_COLUMNS, score
+from fundscreen.operators.valuation import RULE_COLUMNS, STRICT, VALUATION_COLUMNS, score
 from fundscreen.sources.landed import Sources
 
 INCOME_COLUMNS = ["total_revenue_m", "pretax_income_m"]
@@ -156,5 +158,21 @@ def scorecard_for_year_range(
     return score(rows, F.col("as_of_year"), config, missing).select("as_of_year", *SCORECARD_COLUMNS)
 
 
-def compat_scorecard_from(src: Sources, year: int = DEFAULT_AS_OF_YEAR, run_ts: str | Column = DEFAULT_RUN_TS) -> DataFrame:
-    return market_scorecard_from(src, year, run_ts, missing=COMPAT)
+def converted_scorecard(src: Sources, rates: Mapping[str, float], year: int = DEFAULT_AS_OF_YEAR, config: ScreenConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The scorecard with market value and statement amounts in one currency, and each ticker's own currency.
+
+    ``rates`` gives the value of a unit of each currency. Rules with money thresholds use the
+    converted amounts; a NULL or unlisted currency leaves them NULL. Prices, per-share
+    figures and ratios stay in the ticker's currency.
+    """
+    newest = quotes.latest_quote_per_ticker(src.quotes)
+    rate = F.try_element_at(F.create_map(*[F.lit(x) for pair in rates.items() for x in pair]), F.col("currency"))
+    parts = scorecard_parts(src, config=config)
+    currencies = newest.select("ticker", "currency", rate.alias("_rate"), "marketCap")
+    slots = earnings.eps_history(parts.elements, year)
+    features = parts.base().join(currencies, "ticker").join(slots, "ticker", "left")
+    amounts = {c: F.col(c) * F.col("_rate") for c in (*INCOME_COLUMNS, *BALANCE_COLUMNS)}
+    amounts["net_current_assets_m"] = amounts["current_assets_m"] - amounts["current_liabilities_m"]
+    value = F.coalesce(F.col("marketCap").cast("double"), F.lit(0.0)) * F.col("_rate")
+    converted = features.withColumns({**amounts, "market_cap_bn": r2(value / F.lit(1e9))})
+    return score(converted, F.lit(year), config).select(*SCORECARD_COLUMNS, "currency")

@@ -78,7 +78,7 @@ def test_resume_rewrites_a_partly_written_request(spark, sf001, scratch):
     first = expected.agg(F.min("request_id")).first()[0]
     # A stopped attempt left half of one request's rows and no done record.
     partial = expected.where(F.col("request_id") == first).limit(1)
-    partial.write.partitionBy("request_id").parquet(output)
+    partial.write.parquet(f"{output}/chunk={first}")
     resume_requests(spark, sf001, output, done, chunk_size=50)
     result = spark.read.parquet(output).select(*requests.REQUEST_SCORECARD_COLUMNS)
     assert result.count() == expected.count()
