@@ -4,21 +4,25 @@ Counts of words and word pairs are quantised on a logarithmic scale. A gram of l
 put into the filter q times, once for each level up to its own, and its count is read back
 by asking for level 1, 2, ... until the filter says no.
 
-The filter grows with the training text and consists of segments. Up to ``FILTER_BITS`` it is
-broadcast. A larger one stays in its segments: the grams of many texts at a time are sent to
-them, and their levels are sent back to the texts.
+The filter grows with the training text and consists of segments, each of which holds a range
+of keys. Up to ``FILTER_BITS`` it is broadcast. A larger one stays in its segments: the
+different grams of about a million tokens at a time are sent to them as Golomb-coded lists,
+and their levels are sent back to the texts.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscreen.llm.common import text_or_empty, written
+from fundscreen.llm.exact_dedup import golomb_decode, golomb_encode
 
 #: The token after the last word of every text, and the context of its first word.
 END = 0
@@ -35,6 +39,8 @@ FREQUENT_SHARE = 1 << 19
 #: Tokens held at once while counting, and while scoring.
 COUNTED_AT_ONCE = 1 << 20
 SCORED_AT_ONCE = 1 << 18
+#: Bytes of text whose grams are sent to the segments together.
+SENT_AT_ONCE = 8 << 20
 #: Grams are told apart by so many bytes of their hash.
 KEY_BYTES = 6
 PAIR_SEED = np.uint64(0x9E3779B97F4A7C15)
@@ -123,20 +129,45 @@ def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"key": distinct.view("i8"), "n": counts})
 
 
-def packed_counts(keys: np.ndarray, counts: np.ndarray, segments: int) -> pd.DataFrame:
-    """One row per segment of the filter: its keys and their counts as bytes."""
-    segment = (keys % np.uint64(segments)).astype("i4")
-    order = np.argsort(segment, kind="stable")
-    edges = np.searchsorted(segment[order], np.arange(segments + 1))
-    keys, counts = keys[order].astype("<u8").view("u1").reshape(-1, 8)[:, :KEY_BYTES], counts[order].astype("<u4")
-    rows = [(i, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-    return pd.DataFrame(rows, columns=["segment", "keys", "counts"])
+def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of the filter that holds each key; it rises with the key."""
+    return ((keys >> np.uint64(8 * KEY_BYTES - 32)) * np.uint64(segments)) >> np.uint64(32)
+
+
+def by_segment(keys: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
+    """Each segment that some of the sorted keys fall in, and which ones."""
+    segment = segment_of(keys, segments)
+    edges = [0, *(np.flatnonzero(np.diff(segment)) + 1).tolist(), len(keys)]
+    return ((int(segment[a]), slice(a, b)) for a, b in zip(edges, edges[1:]) if a < b)
+
+
+HEADER = struct.Struct("<QIBI")
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted distinct keys as one Golomb-coded list."""
+    width, high, low = golomb_encode(keys - keys[0])
+    return HEADER.pack(int(keys[0]), len(keys), width, len(high)) + high + low
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    first, count, width, size = HEADER.unpack_from(data)
+    at = HEADER.size + size
+    return np.uint64(first) + golomb_decode(count, width, data[HEADER.size : at], data[at:])
+
+
+def compressed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(data)
+
+
+def expanded(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
 
 
-def unpacked(keys: bytes) -> np.ndarray:
-    out = np.zeros((len(keys) // KEY_BYTES, 8), "u1")
-    out[:, :KEY_BYTES] = np.frombuffer(keys, "u1").reshape(-1, KEY_BYTES)
-    return out.view("<u8").ravel()
+def packed_counts(keys: np.ndarray, counts: np.ndarray, segments: int) -> pd.DataFrame:
+    """One row per segment of the filter: its keys and their counts. The keys are sorted; most counts are one."""
+    rows = [(i, packed_keys(keys[own]), compressed(counts[own].astype("<u4").tobytes())) for i, own in by_segment(keys, segments)]
+    return pd.DataFrame(rows, columns=["segment", "keys", "counts"])
 
 
 def level_values() -> np.ndarray:
@@ -153,7 +184,7 @@ def positions(keys: np.ndarray, level: int, probe: int, segments: int, segment_b
     """The bit of a gram's level; all bits of a gram lie in one segment."""
     salt = np.array([level * PROBES + probe + 1], "u8") * PAIR_SEED
     spread = mixed(keys + salt)
-    return (keys % np.uint64(segments)) * np.uint64(segment_bits) + spread % np.uint64(segment_bits)
+    return segment_of(keys, segments) * np.uint64(segment_bits) + spread % np.uint64(segment_bits)
 
 
 class CountFilter:
@@ -180,11 +211,10 @@ class CountFilter:
 
 
 class KnownCounts:
-    """Counts that the filter's segments found for the grams of some texts."""
+    """Counts that the filter's segments found for the sorted grams of some texts."""
 
     def __init__(self, keys: np.ndarray, levels: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], LEVEL_VALUES[levels[order]]
+        self.keys, self.values = keys, LEVEL_VALUES[levels]
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         return self.values[np.searchsorted(self.keys, keys)]
@@ -207,12 +237,12 @@ def filter_segments(training: DataFrame, words: DataFrame, segments: int, segmen
 
     def single_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = np.minimum(batch["n"].to_numpy(), 2**32 - 1)
-            yield packed_counts(short(batch["key"].to_numpy("i8").view("u8")), counts, segments)
+            keys, same = np.unique(short(batch["key"].to_numpy("i8").view("u8")), return_inverse=True)
+            yield packed_counts(keys, np.minimum(np.bincount(same, batch["n"]), 2**32 - 1), segments)
 
     def segment(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, inverse = np.unique(np.concatenate([unpacked(k) for k in rows["keys"]]), return_inverse=True)
-        counts = np.bincount(inverse, np.concatenate([np.frombuffer(c, "<u4") for c in rows["counts"]]))
+        keys, inverse = np.unique(np.concatenate([unpacked_keys(k) for k in rows["keys"]]), return_inverse=True)
+        counts = np.bincount(inverse, np.concatenate([np.frombuffer(expanded(c), "<u4") for c in rows["counts"]]))
         levels = 1 + np.floor(STEPS * np.log2(counts) + 1e-9).astype("i8")
         bits = np.zeros(segment_bits, bool)
         for level in range(1, levels.max(initial=0) + 1):
@@ -235,52 +265,63 @@ def build_filter(training: DataFrame, words: DataFrame, tokens: int) -> CountFil
     return CountFilter(bytes(filled), segments, segment_bits)
 
 
-def gram_keys(tokens: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different grams of some texts in the order of their segments, and where each segment begins."""
-    keys = np.unique(np.concatenate([np.array([END], "u8"), short(tokens), pairs(tokens)]))
-    segment = (keys % np.uint64(segments)).astype("i4")
-    order = np.argsort(segment, kind="stable")
-    return keys[order], np.searchsorted(segment[order], np.arange(segments + 1))
+def gram_keys(texts: pd.Series) -> np.ndarray:
+    """The different grams of some texts, sorted."""
+    parts = [np.array([END], "u8")]
+    for tokens, _ in token_chunks(texts, SCORED_AT_ONCE):
+        parts += [short(np.unique(tokens)), pairs(tokens)]
+    return np.unique(np.concatenate(parts))
 
 
-def joined_tokens(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.concatenate(part) for part in zip(*token_chunks(pd.Series(texts), SCORED_AT_ONCE)))
+def text_groups(source: DataFrame) -> DataFrame:
+    """Many rows in one: their ids and marks, and their texts compressed together."""
 
+    def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
 
-def with_levels(source: DataFrame, training: DataFrame, words: DataFrame, tokens: int) -> tuple[DataFrame, DataFrame, int]:
-    """Groups of texts, the levels of each group's grams by segment, and the number of segments."""
-    segments, segment_bits = filter_shape(source.sparkSession, tokens)
+        def group() -> pd.DataFrame:
+            ids, marks, texts = zip(*held)
+            return pd.DataFrame({"id": [ids], "held_out": [marks], "sizes": [[len(t) for t in texts]], "texts": [compressed(b"".join(texts))]})
 
-    def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            done = 0
-            for _, lengths in token_chunks(batch["text"], SCORED_AT_ONCE):
-                part = batch.iloc[done : done + len(lengths)]
-                done += len(lengths)
-                yield pd.DataFrame({c: [part[c].tolist()] for c in ("id", "held_out", "text")})
+            for row in zip(batch["id"], batch["held_out"], map(str.encode, batch["text"])):
+                held.append(row)
+                size += len(row[2])
+                if size >= SENT_AT_ONCE:
+                    yield group()
+                    held, size = [], 0
+        if held:
+            yield group()
+
+    # Ids travel as text, since lists of numbers with gaps would lose their type.
+    rows = source.withColumn("id", F.col("id").cast("string"))
+    groups = rows.mapInPandas(grouped, "id array<string>, held_out array<boolean>, sizes array<long>, texts binary")
+    return written(groups.withColumn("group", F.monotonically_increasing_id()), "text-groups")
+
+
+def texts_of(sizes: np.ndarray, texts: bytes) -> pd.Series:
+    data, ends = expanded(texts), np.cumsum(sizes)
+    return pd.Series([data[end - size : end].decode() for size, end in zip(sizes, ends)], dtype=object)
+
+
+def gram_levels(groups: DataFrame, training: DataFrame, words: DataFrame, tokens: int) -> DataFrame:
+    """(group, segment, levels): what the segments of the filter know of each group's grams, in the order of the keys."""
+    segments, segment_bits = filter_shape(groups.sparkSession, tokens)
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for number, texts in zip(batch["group"], batch["text"]):
-                keys, edges = gram_keys(joined_tokens(texts)[0], segments)
-                packed = keys.astype("<u8").view("u1").reshape(-1, 8)[:, :KEY_BYTES]
-                rows = [(number, i, packed[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            for number, sizes, texts in zip(batch["group"], batch["sizes"], batch["texts"]):
+                keys = gram_keys(texts_of(sizes, texts))
+                rows = [(number, i, packed_keys(keys[own])) for i, own in by_segment(keys, segments)]
                 yield pd.DataFrame(rows, columns=["group", "segment", "keys"])
 
     def answered(rows: pd.DataFrame, bits: pd.DataFrame) -> pd.DataFrame:
         held = CountFilter(bits["bits"].iloc[0] if len(bits) else bytes(segment_bits // 8), 1, segment_bits)
-        return pd.DataFrame({"group": rows["group"], "segment": rows["segment"], "levels": [held.levels(unpacked(k)).tobytes() for k in rows["keys"]]})
+        return pd.DataFrame({"group": rows["group"], "segment": rows["segment"], "levels": [compressed(held.levels(unpacked_keys(k)).tobytes()) for k in rows["keys"]]})
 
-    # Ids travel as text, since lists of numbers with gaps would lose their type.
-    texts = source.withColumn("id", F.col("id").cast("string"))
-    groups = written(
-        texts.mapInPandas(grouped, "id array<string>, held_out array<boolean>, text array<string>").withColumn("group", F.monotonically_increasing_id()),
-        "text-groups",
-    )
+    keys = groups.select("group", "sizes", "texts").mapInPandas(asked, "group long, segment int, keys binary")
     filled = filter_segments(training, words, segments, segment_bits)
-    keys = groups.select("group", "text").mapInPandas(asked, "group long, segment int, keys binary")
-    levels = keys.groupBy("segment").cogroup(filled.groupBy("segment")).applyInPandas(answered, "group long, segment int, levels binary")
-    return groups, levels, segments
+    return keys.groupBy("segment").cogroup(filled.groupBy("segment")).applyInPandas(answered, "group long, segment int, levels binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -345,13 +386,14 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     if fits:
         scores = source.mapInPandas(scored, f"id {kind}, {measures}")
     else:
-        groups, levels, segments = with_levels(source, training, words, total)
+        groups = text_groups(source)
+        levels = gram_levels(groups, training, words, total)
 
         def scored_group(group: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-            texts = pd.DataFrame({c: list(group[c].iloc[0]) for c in ("id", "held_out", "text")})
-            of_grams = np.frombuffer(b"".join(found.sort_values("segment")["levels"]), "u1")
-            counts = KnownCounts(gram_keys(joined_tokens(texts["text"])[0], segments)[0], of_grams)
-            return pd.concat(scored([texts], counts))
+            row = group.iloc[0]
+            texts = pd.DataFrame({"id": list(row["id"]), "held_out": list(row["held_out"]), "text": texts_of(row["sizes"], row["texts"])})
+            of_grams = np.frombuffer(b"".join(map(expanded, found.sort_values("segment")["levels"])), "u1")
+            return pd.concat(scored([texts], KnownCounts(gram_keys(texts["text"]), of_grams)))
 
         scores = groups.groupBy("group").cogroup(levels.groupBy("group")).applyInPandas(scored_group, f"id string, {measures}")
         scores = scores.withColumn("id", F.col("id").cast(kind))
