@@ -49,15 +49,27 @@ def with_rows(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in columns.items()))
 
 
+def chosen(key: str | Column, share: float | Column) -> Column:
+    """Whether a row belongs to a fixed random share of all rows, by the hash of its key.
+
+    The share may be as small as one in 10 ** 15.
+    """
+    return F.xxhash64(key).cast("double") < (F.lit(share) * 2 - 1) * float(2**63)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, id_column: str, text_column: str) -> DataFrame:
     """(text, label) of about ``rows`` labelled documents, chosen by the hash of their id.
 
-    Only the chosen labels are broadcast, at most twice ``rows`` of them. Rows without an id
-    or a label are left out; of repeated labels of one id the largest counts.
+    Rare labels get a larger share, so that all of them together can fill a quarter of the
+    sample. Only the chosen labels are broadcast, at most twice ``rows`` of them. Rows
+    without an id or a label are left out; of repeated labels of one id the largest counts.
     """
-    known = labels.where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
-    share = rows / max(known.count(), rows)
-    chosen = known.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < round(share * 1_000_000))
-    small = chosen.groupBy(F.col(id_column).alias("id")).agg(F.max(label).cast("int").alias("label")).limit(2 * rows)
+    known = labels.where(F.col(id_column).isNotNull() & F.col(label).isNotNull()).select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    total = max(sum(counts.values()), 1)
+    least = rows / 4 / max(len(counts), 1)
+    shares = F.create_map(*[F.lit(x) for one, n in counts.items() for x in (one, min(1.0, max(rows / total, least / n)))] or [F.lit(0), F.lit(0.0)])
+    picked = known.where(chosen("id", F.element_at(shares, F.col("label"))))
+    small = picked.groupBy("id").agg(F.max("label").alias("label")).limit(2 * rows)
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     return texts.join(F.broadcast(small), "id").select("text", "label")

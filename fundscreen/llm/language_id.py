@@ -8,11 +8,11 @@ one matrix product over four-byte stretches, the narrower ones padded with zero
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ RATE = 0.004
 WINDOWS_AT_ONCE = 1024
 UNKNOWN = "und"
 
-letter = re.compile(r"[^\W\d_]").search
+letter = regex.compile(r"\p{L}").search
 
 
 def windows(text: str) -> np.ndarray:
@@ -123,7 +123,7 @@ def sampled_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def train(docs: DataFrame, labelled: DataFrame, id_column: str, text_column: str, language: str, rows: int) -> ByteNetwork:
     known = labelled.where(F.col(language).isNotNull())
-    names = [r[0] for r in known.select(language).distinct().orderBy(language).limit(1000).collect()]
+    names = sorted(r[0] for r in known.select(language).distinct().collect())
     numbered = known.select(id_column, (F.array_position(F.lit(names or [""]), F.col(language)) - 1).alias("label"))
     sample = labelled_sample(docs, numbered, "label", rows, id_column, text_column)
     found = sample.mapInPandas(sampled_windows, "label int, bytes binary").toPandas().sort_values(["bytes", "label"])

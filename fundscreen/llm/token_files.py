@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundscreen.llm.common import text_or_empty
+from fundscreen.llm.common import chosen, text_or_empty
 from fundscreen.llm.tokens import encoder
 
 MAGIC = b"TOKZST01"
@@ -68,16 +68,14 @@ def train_dictionary(docs: DataFrame, text_column: str, tokenizer: str, width: i
 
     Too little text to train on gives an empty dictionary.
     """
-    total = docs.count()
-    share = min(1.0, SAMPLE_DOCUMENTS / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64(text_column), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = docs.where(chosen(text_column, min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))))
 
     def serialised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer).encode
         for batch in batches:
             yield pd.DataFrame({"ids": [narrowed(encode(t), width)[: SAMPLE_IDS * width] for t in batch.iloc[:, 0]]})
 
-    source = chosen.select(text_or_empty(text_column).alias("text"))
+    source = sample.select(text_or_empty(text_column).alias("text"))
     samples = [bytes(r.ids) for r in source.mapInPandas(serialised, "ids binary").limit(2 * SAMPLE_DOCUMENTS).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [s for s in samples if s]).as_bytes()
@@ -197,5 +195,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         "ids": [shard.document(i) for i in range(rows.start, rows.stop)],
                     })
 
-    spread = shards.select("path", "start").repartition("path")
+    # A number keeps Spark from merging the short rows, and with them all shards, into one task.
+    count = manifest.count()
+    spread = shards.select("path", "start").repartition(max(count, 1), "path")
     return spread.mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary")

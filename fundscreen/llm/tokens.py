@@ -14,7 +14,9 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Iterable
 
+import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -100,6 +102,10 @@ class Encoder:
         ).encode_ordinary
         self.words = Memo(self.word_ids)
 
+    def word_ids(self, unit: str) -> bytes | None:
+        """The ids of a unit, as ``Memo`` asks for them one by one."""
+        raise NotImplementedError
+
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -131,15 +137,42 @@ class WordEndEncoder(Encoder):
     pattern = r"[^\x00]*\x00"
     split = staticmethod(regex.compile(WORD_PATTERN).findall)
 
-    def word_ids(self, unit: str) -> bytes:
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        ranks = merge_ranks(tokenizer)
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[rank for token, rank in ranks.items() if token.endswith(END.encode())]] = True
+
+    def pieces(self, unit: str) -> list[str] | None:
+        """What is merged on its own; None if only the library knows."""
         if beyond_latin(unit) or not unit.isalpha() and (SPACE.search(unit) or END in unit):
-            return self.whole(unit)
+            return None
         plain = unit.lower()
-        pieces = [plain] if plain.isalpha() else self.split(plain)
-        return array("I", self.merges("".join([piece + END for piece in pieces]))).tobytes()
+        return [plain] if plain.isalpha() else self.split(plain)
+
+    def new_words(self, units: Iterable[str]) -> dict[str, bytes]:
+        """The ids of words without an entry yet, merged in one call; each piece ends with a word-end token."""
+        known = {unit: self.pieces(unit) for unit in units}
+        merged = [(unit, pieces) for unit, pieces in known.items() if pieces is not None]
+        ids = np.array(self.merges("".join([piece + END for _, pieces in merged for piece in pieces])), "<u4")
+        ends = [0, *((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()]
+        data, at = ids.tobytes(), 0
+        found = {unit: self.whole(unit) for unit, pieces in known.items() if pieces is None}
+        for unit, pieces in merged:
+            found[unit] = data[ends[at] : ends[at + len(pieces)]]
+            at += len(pieces)
+        if len(self.words) < self.words.limit:
+            self.words.update(found)
+        return found
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+        units = text.replace("\n", " ").split(" ")
+        ids = list(map(self.words.get, units))
+        try:
+            return b"".join(ids)
+        except TypeError:  # some words are new
+            new = self.new_words(dict.fromkeys([unit for unit, own in zip(units, ids) if own is None]))
+            return b"".join([new[unit] if own is None else own for unit, own in zip(units, ids)])
 
 
 @functools.lru_cache(maxsize=2)
