@@ -4,10 +4,14 @@ Counts of words and word pairs are quantised on a logarithmic scale. A gram of l
 put into the filter q times, once for each level up to its own, and its count is read back
 by asking for level 1, 2, ... until the filter says no.
 
-The filter grows with the training text and consists of segments, each of which holds a range
-of keys. Up to ``FILTER_BITS`` it is broadcast. A larger one stays in its segments: the
-different grams of about a million tokens at a time are sent to them as Golomb-coded lists,
-and their levels are sent back to the texts.
+The filter grows with the training text and consists of segments of one size, each for a range
+of grams. No worker could hold all of it, so the questions travel instead of the filter:
+
+1. Texts are put in groups of about two million words. A group's different words and pairs are
+   counted and sent to their segments as Golomb-coded lists.
+2. A segment adds up the counts of its grams, fills its part of the filter, and answers each
+   group about the grams that occur there.
+3. The answers meet the group's texts, which are then scored.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscreen.llm.common import text_or_empty, written
@@ -26,22 +30,18 @@ from fundscreen.llm.exact_dedup import golomb_decode, golomb_encode
 
 #: The token after the last word of every text, and the context of its first word.
 END = 0
-FILTER_BITS = 1 << 29
-SEGMENT_BITS = 1 << 25
+#: A segment of the filter is filled from about so many tokens.
+SEGMENT_TOKENS = 1 << 21
 BITS_PER_TOKEN = 16
 PROBES = 3
 #: Levels per doubling of a count.
 STEPS = 2
 #: Weight of the word's own frequency beside its frequency after the word before.
 OWN_WEIGHT = 0.9
-#: Words at least this frequent are looked up in a broadcast table of at most so many rows.
-FREQUENT_SHARE = 1 << 19
-#: Tokens held at once while counting, and while scoring.
-COUNTED_AT_ONCE = 1 << 20
+#: Bytes of text in a group, and tokens scored at once.
+GROUP_BYTES = 16 << 20
 SCORED_AT_ONCE = 1 << 18
-#: Bytes of text whose grams are sent to the segments together.
-SENT_AT_ONCE = 8 << 20
-#: Grams are told apart by so many bytes of their hash.
+#: Pairs are told apart by so many bytes of their hash, words by all eight.
 KEY_BYTES = 6
 PAIR_SEED = np.uint64(0x9E3779B97F4A7C15)
 
@@ -122,13 +122,6 @@ def short(keys: np.ndarray) -> np.ndarray:
     return keys & np.uint64(2 ** (8 * KEY_BYTES) - 1)
 
 
-def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for tokens, _ in token_chunks(batch["text"], COUNTED_AT_ONCE):
-            distinct, counts = np.unique(tokens, return_counts=True)
-            yield pd.DataFrame({"key": distinct.view("i8"), "n": counts})
-
-
 def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     """The segment of the filter that holds each key; it rises with the key."""
     return ((keys >> np.uint64(8 * KEY_BYTES - 32)) * np.uint64(segments)) >> np.uint64(32)
@@ -146,30 +139,28 @@ HEADER = struct.Struct("<QIBI")
 
 def packed_keys(keys: np.ndarray) -> bytes:
     """Sorted distinct keys as one Golomb-coded list."""
+    if not len(keys):
+        return b""
     width, high, low = golomb_encode(keys - keys[0])
     return HEADER.pack(int(keys[0]), len(keys), width, len(high)) + high + low
 
 
 def unpacked_keys(data: bytes) -> np.ndarray:
+    if not data:
+        return np.zeros(0, "u8")
     first, count, width, size = HEADER.unpack_from(data)
     at = HEADER.size + size
     return np.uint64(first) + golomb_decode(count, width, data[HEADER.size : at], data[at:])
 
 
-def compressed(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(data)
+def compressed(data: bytes, level: int = 1) -> bytes:
+    return zstandard.ZstdCompressor(level=level).compress(data)
 
 
 def expanded(data: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data)
 
 
-def packed_counts(keys: np.ndarray, counts: np.ndarray, segments: int) -> pd.DataFrame:
-    """One row per segment of the filter: its keys and their counts. The keys are sorted; most counts are one."""
-    rows = [(i, packed_keys(keys[own]), compressed(counts[own].astype("<u4").tobytes())) for i, own in by_segment(keys, segments)]
-    return pd.DataFrame(rows, columns=["segment", "keys", "counts"])
-
-
 def level_values() -> np.ndarray:
     """The count that each level stands for; level 0 is an unseen gram."""
     edges = 2.0 ** (np.arange(80) / STEPS)
@@ -180,114 +171,74 @@ def level_values() -> np.ndarray:
 LEVEL_VALUES = level_values()
 
 
-def positions(keys: np.ndarray, level: int, probe: int, segments: int, segment_bits: int) -> np.ndarray:
-    """The bit of a gram's level; all bits of a gram lie in one segment."""
-    salt = np.array([level * PROBES + probe + 1], "u8") * PAIR_SEED
-    spread = mixed(keys + salt)
-    return segment_of(keys, segments) * np.uint64(segment_bits) + spread % np.uint64(segment_bits)
+def positions(keys: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
+    """The bit of a gram's level."""
+    return mixed(keys + np.array([level * PROBES + probe + 1], "u8") * PAIR_SEED) % np.uint64(bits)
 
 
 class CountFilter:
-    """The read side of the filter."""
+    """A segment of the filter, filled with the counts of some grams."""
 
-    def __init__(self, bits: bytes, segments: int, segment_bits: int):
-        self.bits, self.shape = np.frombuffer(bits, "u1"), (segments, segment_bits)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, bits: int):
+        self.held = np.zeros(bits, bool)
+        levels = 1 + np.floor(STEPS * np.log2(np.maximum(counts, 1)) + 1e-9).astype("i8")
+        for level in range(1, levels.max(initial=0) + 1):
+            own = keys[levels >= level]
+            for probe in range(PROBES):
+                self.held[positions(own, level, probe, bits)] = True
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, asked for one by one."""
         levels = np.zeros(len(keys), "u1")
         asked = np.arange(len(keys))
         for level in range(1, len(LEVEL_VALUES)):
             for probe in range(PROBES):
-                at = positions(keys[asked], level, probe, *self.shape)
-                asked = asked[(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype("u1")) & 1 == 1]
+                asked = asked[self.held[positions(keys[asked], level, probe, len(self.held))]]
             if not len(asked):
                 break
             levels[asked] = level
         return levels
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key."""
-        return LEVEL_VALUES[self.levels(keys)]
 
+class Grams:
+    """The different words and pairs of some texts, in the order of their segments."""
 
-class KnownCounts:
-    """Counts that the filter's segments found for the sorted grams of some texts."""
+    def __init__(self, texts: pd.Series, segments: int):
+        words, together = [np.array([END], "u8")], []
+        for tokens, _ in token_chunks(texts, SCORED_AT_ONCE):
+            words.append(np.unique(tokens))
+            together.append(pairs(tokens))
+        words = np.unique(np.concatenate(words))
+        self.words = words[np.argsort(segment_of(short(words), segments), kind="stable")]
+        self.pairs, self.times = np.unique(np.concatenate([np.array([], "u8"), *together]), return_counts=True)
+        self.segments = segments
 
-    def __init__(self, keys: np.ndarray, levels: np.ndarray):
-        self.keys, self.values = keys, LEVEL_VALUES[levels]
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[np.searchsorted(self.keys, keys)]
-
-
-def filter_shape(spark: SparkSession, tokens: int) -> tuple[int, int]:
-    """How many segments the filter has, and the bits of each."""
-    wanted = max(tokens, 64) * BITS_PER_TOKEN
-    segments = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-wanted // SEGMENT_BITS))
-    return segments, max(64, wanted // segments // 64 * 64)
-
-
-def filter_segments(training: DataFrame, words: DataFrame, segments: int, segment_bits: int) -> DataFrame:
-    """Every task sums up the counts of some segments' grams and sets their bits."""
-
-    def pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for chunk, _ in token_chunks(batch["text"], COUNTED_AT_ONCE):
-                yield packed_counts(*np.unique(pairs(chunk), return_counts=True), segments)
-
-    def single_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys, same = np.unique(short(batch["key"].to_numpy("i8").view("u8")), return_inverse=True)
-            yield packed_counts(keys, np.minimum(np.bincount(same, batch["n"]), 2**32 - 1), segments)
-
-    def segment(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, inverse = np.unique(np.concatenate([unpacked_keys(k) for k in rows["keys"]]), return_inverse=True)
-        counts = np.bincount(inverse, np.concatenate([np.frombuffer(expanded(c), "<u4") for c in rows["counts"]]))
-        levels = 1 + np.floor(STEPS * np.log2(counts) + 1e-9).astype("i8")
-        bits = np.zeros(segment_bits, bool)
-        for level in range(1, levels.max(initial=0) + 1):
-            own = keys[levels >= level]
-            for probe in range(PROBES):
-                bits[positions(own, level, probe, 1, segment_bits)] = True
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    packed = "segment int, keys binary, counts binary"
-    grams = training.mapInPandas(pair_counts, packed).unionAll(words.mapInPandas(single_counts, packed))
-    return grams.groupBy("segment").applyInPandas(segment, "segment int, bits binary")
-
-
-def build_filter(training: DataFrame, words: DataFrame, tokens: int) -> CountFilter:
-    """The whole filter, joined from its segments by the driver."""
-    segments, segment_bits = filter_shape(training.sparkSession, tokens)
-    filled = bytearray(segments * segment_bits // 8)
-    for row in filter_segments(training, words, segments, segment_bits).collect():
-        filled[row.segment * segment_bits // 8 : (row.segment + 1) * segment_bits // 8] = row.bits
-    return CountFilter(bytes(filled), segments, segment_bits)
-
-
-def gram_keys(texts: pd.Series) -> np.ndarray:
-    """The different grams of some texts, sorted."""
-    parts = [np.array([END], "u8")]
-    for tokens, _ in token_chunks(texts, SCORED_AT_ONCE):
-        parts += [short(np.unique(tokens)), pairs(tokens)]
-    return np.unique(np.concatenate(parts))
+    def lists(self) -> dict[int, list[slice]]:
+        """For each segment its words and its pairs."""
+        found: dict[int, list[slice]] = {}
+        for kind, keys in enumerate((short(self.words), self.pairs)):
+            for segment, own in by_segment(keys, self.segments):
+                found.setdefault(segment, [slice(0, 0), slice(0, 0)])[kind] = own
+        return dict(sorted(found.items()))
 
 
 def text_groups(source: DataFrame) -> DataFrame:
-    """Many rows in one: their ids and marks, and their texts compressed together."""
+    """Many rows in one: their ids and marks, their texts compressed together, and the number of tokens to learn from."""
+    limit = GROUP_BYTES
 
     def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
 
         def group() -> pd.DataFrame:
             ids, marks, texts = zip(*held)
-            return pd.DataFrame({"id": [ids], "held_out": [marks], "sizes": [[len(t) for t in texts]], "texts": [compressed(b"".join(texts))]})
+            tokens = sum(len(t.split()) + 1 for t, held_out in zip(texts, marks) if not held_out)
+            return pd.DataFrame({"id": [ids], "held_out": [marks], "sizes": [[len(t) for t in texts]], "texts": [compressed(b"".join(texts), 3)], "tokens": tokens})
 
         for batch in batches:
             for row in zip(batch["id"], batch["held_out"], map(str.encode, batch["text"])):
                 held.append(row)
                 size += len(row[2])
-                if size >= SENT_AT_ONCE:
+                if size >= limit:
                     yield group()
                     held, size = [], 0
         if held:
@@ -295,7 +246,7 @@ def text_groups(source: DataFrame) -> DataFrame:
 
     # Ids travel as text, since lists of numbers with gaps would lose their type.
     rows = source.withColumn("id", F.col("id").cast("string"))
-    groups = rows.mapInPandas(grouped, "id array<string>, held_out array<boolean>, sizes array<long>, texts binary")
+    groups = rows.mapInPandas(grouped, "id array<string>, held_out array<boolean>, sizes array<long>, texts binary, tokens long")
     return written(groups.withColumn("group", F.monotonically_increasing_id()), "text-groups")
 
 
@@ -304,24 +255,99 @@ def texts_of(sizes: np.ndarray, texts: bytes) -> pd.Series:
     return pd.Series([data[end - size : end].decode() for size, end in zip(sizes, ends)], dtype=object)
 
 
-def gram_levels(groups: DataFrame, training: DataFrame, words: DataFrame, tokens: int) -> DataFrame:
-    """(group, segment, levels): what the segments of the filter know of each group's grams, in the order of the keys."""
-    segments, segment_bits = filter_shape(groups.sparkSession, tokens)
+def gram_counts(groups: DataFrame, segments: int) -> DataFrame:
+    """How often each gram occurs in the texts to learn from, by group and segment."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for sizes, texts, held_out in zip(batch["sizes"], batch["texts"], batch["held_out"]):
+                training = texts_of(sizes, texts)[~np.array(held_out, bool)]
+                if not len(training):
+                    continue
+                grams = Grams(training, segments)
+                order = np.argsort(grams.words)
+                times = np.zeros(len(order), "i8")
+                for tokens, _ in token_chunks(training, SCORED_AT_ONCE):
+                    distinct, n = np.unique(tokens, return_counts=True)
+                    times[order[np.searchsorted(grams.words, distinct, sorter=order)]] += n
+                rows = [
+                    (i, packed_keys(grams.words[w]), compressed(times[w].tobytes()), packed_keys(grams.pairs[p]), compressed(grams.times[p].tobytes()))
+                    for i, (w, p) in grams.lists().items()
+                ]
+                yield pd.DataFrame(rows, columns=["segment", "words", "word_counts", "pairs", "pair_counts"])
+
+    return groups.select("sizes", "texts", "held_out").mapInPandas(counted, "segment int, words binary, word_counts binary, pairs binary, pair_counts binary")
+
+
+def added_up(keys: pd.Series, counts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    distinct, same = np.unique(np.concatenate([np.zeros(0, "u8"), *map(unpacked_keys, keys)]), return_inverse=True)
+    sums = np.zeros(len(distinct), "i8")
+    np.add.at(sums, same, np.concatenate([np.zeros(0, "i8"), *[np.frombuffer(expanded(c), "i8") for c in counts]]))
+    return distinct, sums
+
+
+def answers(groups: DataFrame, segments: int, segment_bits: int) -> DataFrame:
+    """What each segment knows of each group's grams: the exact counts of words, and the levels of words, then pairs.
+
+    A row without a group holds the number of different words of its segment.
+    """
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for number, sizes, texts in zip(batch["group"], batch["sizes"], batch["texts"]):
-                keys = gram_keys(texts_of(sizes, texts))
-                rows = [(number, i, packed_keys(keys[own])) for i, own in by_segment(keys, segments)]
-                yield pd.DataFrame(rows, columns=["group", "segment", "keys"])
-
-    def answered(rows: pd.DataFrame, bits: pd.DataFrame) -> pd.DataFrame:
-        held = CountFilter(bits["bits"].iloc[0] if len(bits) else bytes(segment_bits // 8), 1, segment_bits)
-        return pd.DataFrame({"group": rows["group"], "segment": rows["segment"], "levels": [compressed(held.levels(unpacked_keys(k)).tobytes()) for k in rows["keys"]]})
-
-    keys = groups.select("group", "sizes", "texts").mapInPandas(asked, "group long, segment int, keys binary")
-    filled = filter_segments(training, words, segments, segment_bits)
-    return keys.groupBy("segment").cogroup(filled.groupBy("segment")).applyInPandas(answered, "group long, segment int, levels binary")
+                grams = Grams(texts_of(sizes, texts), segments)
+                rows = [(number, i, packed_keys(grams.words[w]), packed_keys(grams.pairs[p])) for i, (w, p) in grams.lists().items()]
+                yield pd.DataFrame(rows, columns=["group", "segment", "words", "pairs"])
+
+    def answered(questions: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        words, times = added_up(counts["words"], counts["word_counts"])
+        together, pair_times = added_up(counts["pairs"], counts["pair_counts"])
+        held = CountFilter(np.concatenate([short(words), together]), np.concatenate([times, pair_times]), segment_bits)
+        rows = [(None, 0, b"", b"", len(words))]
+        for row in questions.itertuples():
+            own = unpacked_keys(row.words)
+            at = np.searchsorted(words, own)
+            exact = np.where(np.append(words, END)[at] == own, np.append(times, 0)[at], 0)
+            levels = held.levels(np.concatenate([short(own), unpacked_keys(row.pairs)]))
+            rows.append((row.group, row.segment, compressed(exact.tobytes()), compressed(levels.tobytes()), 0))
+        found = pd.DataFrame(rows, columns=["group", "segment", "counts", "levels", "words"])
+        return found.astype({"group": "Int64"})
+
+    questions = groups.select("group", "sizes", "texts").mapInPandas(asked, "group long, segment int, words binary, pairs binary")
+    both = questions.groupBy("segment").cogroup(gram_counts(groups, segments).groupBy("segment"))
+    return written(both.applyInPandas(answered, "group long, segment int, counts binary, levels binary, words long"), "gram-answers")
+
+
+class Known:
+    """What the segments answered about the grams of a group."""
+
+    def __init__(self, grams: Grams, found: pd.DataFrame):
+        words, together = [], []
+        for (own, own_pairs), levels in zip(grams.lists().values(), found["levels"]):
+            values = LEVEL_VALUES[np.frombuffer(expanded(levels), "u1")]
+            words.append(values[: own.stop - own.start])
+            together.append(values[own.stop - own.start :])
+        order = np.argsort(grams.words)
+        self.words, self.pairs = grams.words[order], grams.pairs
+        self.exact = np.concatenate([np.frombuffer(expanded(c), "i8") for c in found["counts"]])[order]
+        self.own, self.together = np.concatenate(words)[order], np.concatenate(together)
+
+    def scores(self, tokens: np.ndarray, total: int, different: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token its exact count, and its log10 probability by the base and by the model."""
+        size = max(total + 0.5 * (different + 1), 0.5)
+        at = np.searchsorted(self.words, tokens)
+        own = self.own[at]
+        before = np.concatenate([self.own[:1], own[:-1]])  # the end token is the smallest
+        together = np.minimum(self.together[np.searchsorted(self.pairs, pairs(tokens))], before)
+        alone = (own + 0.5) / size
+        mix = OWN_WEIGHT * alone + (1 - OWN_WEIGHT) * together / np.maximum(before, 1)
+        return self.exact[at], np.log10((self.exact + 0.5) / size)[at], np.log10(np.where(before > 0, mix, alone))
+
+
+def filter_shape(tokens: int) -> tuple[int, int]:
+    """How many segments the filter has, and the bits of each."""
+    segments = max(1, -(-tokens // SEGMENT_TOKENS))
+    return segments, max(64, tokens * BITS_PER_TOKEN // segments)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -334,78 +360,27 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     columns are ignored. An empty table gives no rows; without training rows every token is
     unseen.
     """
-    spark = docs.sparkSession
     source = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), held_out.alias("held_out"))
-    training = source.where(~F.col("held_out")).select("text")
-    words = written(training.mapInPandas(word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    size = total + 0.5 * (distinct + 1)
-
-    # At most FREQUENT_SHARE words can have this share of all tokens.
-    common = words.where(F.col("n") >= total / FREQUENT_SHARE).toArrow()
-    keys = common["key"].to_numpy().view("u8")
-    order = np.argsort(keys)
-    fits = total * BITS_PER_TOKEN <= FILTER_BITS
-    whole = build_filter(training, words, total) if fits else None
-    shared = spark.sparkContext.broadcast((keys[order], common["n"].to_numpy()[order], whole))
-
-    def scored(batches: Iterator[pd.DataFrame], found_counts: KnownCounts | None = None) -> Iterator[pd.DataFrame]:
-        known, counts, model = shared.value
-        model = found_counts or model
-        for batch in batches:
-            done = 0
-            for tokens, lengths in token_chunks(batch["text"], SCORED_AT_ONCE):
-                rows = batch.iloc[done : done + len(lengths)]
-                done += len(lengths)
-                starts = np.cumsum(lengths) - lengths
-                per_text = lambda values: np.add.reduceat(values, starts)
-
-                distinct_tokens, inverse = np.unique(tokens, return_inverse=True)
-                at = np.minimum(np.searchsorted(known, distinct_tokens), max(len(known) - 1, 0))
-                found = known[at] == distinct_tokens if len(known) else np.zeros(len(distinct_tokens), bool)
-                exact = np.where(found, counts[at] if len(known) else 0, 0)
-                logs = np.where(found, np.log10((exact + 0.5) / max(size, 0.5)), 0.0)
-
-                own = model.counts(short(distinct_tokens))[inverse]
-                alone = (own + 0.5) / max(size, 0.5)
-                before = np.concatenate([model.counts(np.array([END], "u8")), own[:-1]])
-                together = np.minimum(model.counts(pairs(tokens)), before)
-                mix = OWN_WEIGHT * alone + (1 - OWN_WEIGHT) * together / np.maximum(before, 1)
-                score = np.log10(np.where(before > 0, mix, alone))
-
-                rare = ~found[inverse]
-                left = np.split(tokens[rare].view("i8"), np.cumsum(per_text(rare.astype("i8")))[:-1])
-                yield pd.DataFrame({
-                    "id": rows["id"].array, "held_out": rows["held_out"].array, "n_tokens": lengths,
-                    "common_tokens": per_text(found[inverse].astype("i8")), "common_score": per_text(logs[inverse]),
-                    "score": per_text(score), "rare": left,
-                })
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    measures = "held_out boolean, n_tokens long, common_tokens long, common_score double, score double, rare array<long>"
-    if fits:
-        scores = source.mapInPandas(scored, f"id {kind}, {measures}")
-    else:
-        groups = text_groups(source)
-        levels = gram_levels(groups, training, words, total)
-
-        def scored_group(group: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-            row = group.iloc[0]
-            texts = pd.DataFrame({"id": list(row["id"]), "held_out": list(row["held_out"]), "text": texts_of(row["sizes"], row["texts"])})
-            of_grams = np.frombuffer(b"".join(map(expanded, found.sort_values("segment")["levels"])), "u1")
-            return pd.concat(scored([texts], KnownCounts(gram_keys(texts["text"]), of_grams)))
-
-        scores = groups.groupBy("group").cogroup(levels.groupBy("group")).applyInPandas(scored_group, f"id string, {measures}")
-        scores = scores.withColumn("id", F.col("id").cast(kind))
-    partial = written(scores.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = partial.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
-    log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(max(size, 0.5))))
-    sums = (
-        rare.join(words, "key", "left").groupBy("row")
-        .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"), F.sum(log * F.col("times")).alias("rare_score"))
-    )
-    return partial.join(sums, "row", "left").select(
-        F.col("id").alias(id_column), "held_out", "n_tokens",
-        (F.col("common_tokens") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score",
+    groups = text_groups(source)
+    total = groups.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    segments, segment_bits = filter_shape(total)
+    found = answers(groups, segments, segment_bits)
+    different = found.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+
+    def scored(group: pd.DataFrame, levels: pd.DataFrame) -> pd.DataFrame:
+        row, done = group.iloc[0], []
+        texts = texts_of(row["sizes"], row["texts"])
+        known = Known(Grams(texts, segments), levels.sort_values("segment"))
+        for tokens, lengths in token_chunks(texts, SCORED_AT_ONCE):
+            starts = np.cumsum(lengths) - lengths
+            counts, base, score = known.scores(tokens, total, different)
+            sums = [np.add.reduceat(values, starts) for values in ((counts > 0).astype("i8"), base, score)]
+            done.append(pd.DataFrame(dict(zip(("n_tokens", "n_known", "base_score", "score"), (lengths, *sums)))))
+        return pd.concat(done, ignore_index=True).assign(id=list(row["id"]), held_out=list(row["held_out"]))
+
+    columns = "n_tokens long, n_known long, base_score double, score double, id string, held_out boolean"
+    scores = groups.groupBy("group").cogroup(found.where("group is not null").groupBy("group")).applyInPandas(scored, columns)
+    return scores.select(
+        F.col("id").cast(docs.schema[id_column].dataType).alias(id_column), "held_out", "n_tokens", "n_known",
+        F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -220,29 +220,19 @@ def test_probabilities_against_plain_counts(docs, rows, empty):
     assert ngram_model.score_texts(empty, held_out).count() == 0
 
 
-def test_count_filter_returns_quantised_counts(spark):
-    words = spark.createDataFrame([(k, 2 ** (k % 12)) for k in range(1, 500)], "key long, n long")
-    model = ngram_model.build_filter(spark.createDataFrame([], "text string"), words, 100_000)
-    counts = model.counts(np.arange(1, 500, dtype="u8"))
-    ratios = counts / np.array([2.0 ** (k % 12) for k in range(1, 500)])
+def test_count_filter_returns_quantised_counts():
+    keys = np.arange(1, 500, dtype="u8")
+    counts = 2 ** (keys.astype("i8") % 12)
+    held = ngram_model.CountFilter(keys, counts, 100_000)
+    ratios = ngram_model.LEVEL_VALUES[held.levels(keys)] / counts
     assert np.mean((ratios > 0.7) & (ratios < 1.5)) > 0.97
-    assert np.mean(model.counts(np.arange(10_000, 20_000, dtype="u8")) > 0) < 0.05
+    assert np.mean(held.levels(np.arange(10_000, 20_000, dtype="u8")) > 0) < 0.05
 
 
-def test_large_filter_keeps_every_count(docs, monkeypatch):
-    """A filter too large to broadcast gives the same scores, and one more segment for so many more tokens."""
-    held_out = F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False))
-    scores = lambda: Counter((r.doc_id, r.n_known, round(r.base_score, 4), round(r.score, 4)) for r in ngram_model.score_texts(docs, held_out).collect())
-    monkeypatch.setattr(ngram_model, "SEGMENT_BITS", 1 << 14)
-    whole = scores()
-    monkeypatch.setattr(ngram_model, "FILTER_BITS", 1 << 10)
-    assert scores() == whole
-
-
-def test_filter_grows_with_the_text(spark):
-    for tokens in (1 << 20, 1 << 28, 1 << 32):
-        segments, bits = ngram_model.filter_shape(spark, tokens)
-        assert bits <= ngram_model.SEGMENT_BITS and segments * bits > 0.99 * tokens * ngram_model.BITS_PER_TOKEN
+def test_filter_grows_with_the_text():
+    for tokens in (1 << 20, 1 << 28, 1 << 42):
+        segments, bits = ngram_model.filter_shape(tokens)
+        assert bits <= ngram_model.SEGMENT_TOKENS * ngram_model.BITS_PER_TOKEN and segments * bits > 0.99 * tokens * ngram_model.BITS_PER_TOKEN
 
 
 def test_repeat_and_line_counts():

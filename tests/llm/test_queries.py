@@ -140,10 +140,13 @@ def test_samples_are_never_empty(spark):
     assert counts[1] == 20 and 800 < counts[0] < 1200
 
 
-def test_probabilities_in_small_groups_equal_the_broadcast_filter(spark, folder, monkeypatch):
-    scores = lambda: sorted((r.doc_id, r.held_out, round(r.base_score, 4), round(r.score, 4)) for r in queries.text_probabilities(spark, folder).collect())
-    monkeypatch.setattr(ngram_model, "SEGMENT_BITS", 1 << 16)
+def test_probabilities_do_not_depend_on_groups_and_segments(spark, folder, monkeypatch):
+    scores = lambda: {r.doc_id: r for r in queries.text_probabilities(spark, folder).collect()}
     whole = scores()
-    monkeypatch.setattr(ngram_model, "SENT_AT_ONCE", 5_000)
-    monkeypatch.setattr(ngram_model, "FILTER_BITS", 1 << 10)
-    assert scores() == whole and [r[1] for r in whole] == [fold(i, 5) == 1 for i in range(len(whole))]
+    assert all(r.held_out == (fold(i, 5) == 1) for i, r in whole.items())
+    monkeypatch.setattr(ngram_model, "GROUP_BYTES", 5_000)
+    monkeypatch.setattr(ngram_model, "SEGMENT_TOKENS", 1 << 14)
+    split = scores()
+    assert all(split[i][:5] == r[:5] and split[i].base_score == pytest.approx(r.base_score) for i, r in whole.items())
+    # False positives of the filter differ a little.
+    assert np.mean([abs(split[i].score / r.score - 1) for i, r in whole.items()]) < 0.01
