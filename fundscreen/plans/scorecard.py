@@ -22,6 +22,7 @@ from fundscreen.functions.columns import r2
 from fundscreen.operators import dividends, earnings, quotes, statements
 from fundscreen.operators.earnings import SLOT_COLUMNS
 from fundscreen.operators.quotes import FUNDAMENTAL_COLUMNS
+from fundscreen.operators.sequences import written_once
 from fundscreen.operators.valuation import RULE_COLUMNS, STRICT, VALUATION_COLUMNS, score
 from fundscreen.sources.landed import Sources
 
@@ -76,8 +77,8 @@ class ScorecardParts:
 
 
 def restrict_universe(src: Sources, universe: DataFrame) -> Sources:
-    """Limit every source to the tickers of ``universe`` (a ``ticker`` column)."""
-    tickers = universe.select("ticker").distinct()
+    """Limit every source to the tickers of ``universe`` (a ``ticker`` column), which is worked out once."""
+    tickers = written_once(universe.select("ticker").distinct())
 
     def keep(df: DataFrame) -> DataFrame:
         return df.join(tickers, "ticker", "left_semi")
