@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from fundscreen.operators import models, quality, summaries
-from fundscreen.plans.point_in_time import _statement_asof
+from fundscreen.operators.asof import asof_several
 from fundscreen.plans import market
+from fundscreen.plans.point_in_time import statement_history
 from fundscreen.sources.schemas import LANDED_SCHEMAS
 from fundscreen.streaming import jobs
 
@@ -26,7 +27,8 @@ def test_a_request_sees_only_the_landed_part_of_a_fetch(spark):
         "ticker string, fetched_at timestamp, landed_at timestamp, period_end date, item string, value double",
     )
     asked = spark.createDataFrame([(h, "T", at(h)) for h in (1, 3, 5, 10)], "request_id long, ticker string, ticker_time timestamp")
-    found = _statement_asof(asked, lines, {"revenue": "Total Revenue", "pretax": "Pretax Income"}, "_i")
+    history = statement_history(lines, {"revenue": "Total Revenue", "pretax": "Pretax Income"}, "items")
+    found = asof_several(asked, [history], ["ticker"], "ticker_time").select("request_id", "items.revenue", "items.pretax")
     assert {r.request_id: (r.revenue, r.pretax) for r in found.collect()} == {1: (None, None), 3: (5.0, None), 5: (7.0, None), 10: (7.0, 3.0)}
 
 
