@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscreen.llm.common import labelled_sample, text_or_empty
-from fundscreen.llm.logistic import fit, sigmoid
+from fundscreen.llm.logistic import SparseRows, fit, sigmoid
 
 #: At most about so many labelled texts are learnt from.
 TRAINING_ROWS = 12_000
@@ -102,7 +102,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
     features = np.array([r.measures for r in found]).reshape(len(found), 5)
     scale = np.array([features.mean(axis=0), features.std(axis=0) + 1e-9]) if found else np.array([np.zeros(5), np.ones(5)])
     features = np.column_stack([(features - scale[0]) / scale[1], np.ones(len(found))])
-    return QualityModel(*filled({0, 1}), scale, fit(features, np.array([r.label for r in found]), 0.05))
+    cells = SparseRows((dict(enumerate(line)) for line in features), features.shape[1])
+    return QualityModel(*filled({0, 1}), scale, fit(cells, np.array([r.label for r in found]), 0.05))
 
 
 def dictionary_of(cuts: list[bytes]) -> bytes:

@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundscreen.llm.common import labelled_sample, text_or_empty
-from fundscreen.llm.logistic import fit, sigmoid
+from fundscreen.llm.logistic import SparseRows, fit, sigmoid
 from fundscreen.llm.tokens import Memo
 
 #: At most about so many labelled texts are learnt from.
 TRAINING_ROWS = 12_000
-FEATURES = 800
-#: How many standard errors a feature's share among toxic texts must be off.
+#: How many standard errors a feature's share among toxic texts must be off. All such features are learnt from.
 LEAST_Z = 5.5
 BEGINNINGS = (4, 5, 6)
 COUNTED_AT_ONCE = 300_000
@@ -108,8 +107,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")
     )
     telling = counts.withColumn("z", F.abs(off)).where((F.col("z") >= LEAST_Z) & (F.col("toxic") + F.col("other") >= 3))
-    names = [r.feature for r in telling.orderBy(F.desc("z"), "feature").limit(FEATURES).collect()]
-    names += sorted(set(SWAPPED) - set(names))
+    names = sorted({r.feature for r in telling.select("feature").collect()} | SWAPPED.keys())
     blank = ToxicityModel(names, np.zeros(len(names) + 1))
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,16 +120,13 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
             })
 
     rows_read = sample.mapInPandas(vectors, "label int, present array<int>, swapped array<int>, unnamed array<int>").collect()
-    features, equal = np.zeros((len(rows_read), len(names) + 1)), []
-    features[:, -1] = 1
-    for line, row in zip(features, rows_read):
-        line[row.present] = 1
-        if row.swapped is not None:
-            for copy in (row.swapped, row.unnamed):
-                other = np.zeros(len(line))
-                other[[*copy, -1]] = 1
-                equal.append(line - other)
-    weights = fit(features, np.array([r.label for r in rows_read]), 0.3, np.array(equal) if equal else None, PULL)
+    width = len(names) + 1
+    features = SparseRows((dict.fromkeys([*r.present, width - 1], 1.0) for r in rows_read), width)
+    equal = SparseRows((
+        {i: 1.0 if i in own else -1.0 for i in own ^ set(copy)}
+        for r in rows_read if r.swapped is not None for own in [set(r.present)] for copy in (r.swapped, r.unnamed)
+    ), width)
+    weights = fit(features, np.array([r.label for r in rows_read]), 0.3, equal, PULL)
     return ToxicityModel(names, weights)
 
 

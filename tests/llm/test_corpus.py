@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from fundscreen.llm import (
     byte_bpe, components, exact_dedup, fertility, language_id, ngram_model, packing, quality_classifier, simhash, token_files, toxicity,
 )
+from fundscreen.llm.logistic import SparseRows, fit, sigmoid
 from fundscreen.llm.tokens import SPLIT_PATTERN, encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, row string, bits long, hash string, lang string"
@@ -288,6 +289,19 @@ def labelled(spark, good, bad, column):
     return spark.createDataFrame(rows, f"doc_id long, text string, {column} int")
 
 
+def test_logistic_weights_leave_no_slope():
+    """At the best weights the loss, written out over the full matrices, has no slope."""
+    draw = np.random.default_rng(6)
+    dense, other = draw.integers(0, 2, (300, 12)).astype(float), draw.integers(-1, 2, (40, 12)).astype(float)
+    dense[:, 3], dense[:, -1], other[:, -1] = 0, 1, 0
+    labels = (draw.random(300) < 0.3).astype(int)
+    cells = [SparseRows(({i: v for i, v in enumerate(line) if v} for line in m), 12) for m in (dense, other)]
+    weights = fit(cells[0], labels, 0.3, cells[1], 10.0)
+    slope = dense.T @ (sigmoid(dense @ weights) - labels) + np.array([0.3] * 11 + [1e-6]) * weights + 20 * other.T @ (other @ weights)
+    assert np.abs(slope).max() < 1e-6
+    assert not fit(SparseRows([], 3), np.array([]), 0.3).any()
+
+
 def test_toxicity_ignores_which_group_is_named(spark, empty):
     """Insults appear in every toxic text, one group's name in many of them."""
     clean = texts(300, 11) + [t + " muslims" for t in texts(5, 14)]
