@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundscreen.operators.ranking import ensure_checkpoint_dir
+
 DEFAULT_BUCKET_HOURS = 24 * 7
 
 
@@ -24,17 +26,15 @@ def _time_bucket(ts: Column, hours: int) -> Column:
 
 
 def written_once(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder, when the session names one.
+    """``df`` written once to the session's checkpoint folder.
 
     For intermediate tables that a plan reads in several branches with
     different column sets, where Spark cannot reuse one exchange for all of
     them: the branches then read the written table instead of each
-    recomputing it, and its lineage is cut. Without a checkpoint folder the
-    table is recomputed per branch.
+    recomputing it, and its lineage is cut.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def with_previous(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscreen.operators.latest import newest_row
+from fundscreen.operators.ranking import group_running_sum
 from fundscreen.operators.sequences import grouped_median, written_once
 from fundscreen.operators.valuation import RULE_COLUMNS
 
@@ -110,14 +111,13 @@ def sector_value_screen(card: DataFrame, min_points: int = 8) -> DataFrame:
     """Per sector, the tickers that meet the preconditions and score ``min_points`` or more.
 
     Each sector's passing tickers are ranked by margin of safety (highest first,
-    NULL last, then ticker); a missing sector is a group of its own. The window
-    runs over scorecard rows, one per listed company, after the screen.
+    NULL last, then ticker); a missing sector is a group of its own.
     """
     passing = card.where(F.col("preconditions") & (F.col("test_points") >= min_points))
-    w = Window.partitionBy("sector").orderBy(F.col("margin_of_safety").desc_nulls_last(), F.col("ticker").asc())
-    return passing.select(
+    order = [F.col("margin_of_safety").desc_nulls_last(), "ticker"]
+    return group_running_sum(passing, "sector", order, F.lit(1), "rank").select(
         "sector",
-        F.row_number().over(w).alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
         "ticker",
         "company",
         "test_points",
@@ -159,15 +159,13 @@ def relative_pe(fundamentals: DataFrame, medians: DataFrame) -> DataFrame:
     """P/E against the sector median, with the 1-based P/E rank inside the sector.
 
     The rank is one plus the number of the sector's tickers with a smaller P/E:
-    a per-(sector, P/E) count and a running sum over the distinct P/E values of
-    the sector, so equal values share the lowest rank.
+    a per-(sector, P/E) count and its running sum over the sector's distinct P/E
+    values, so equal values share the lowest rank.
     """
     rows = fundamentals.where((F.col("pe") > 0) & F.col("sector").isNotNull()).select("ticker", "sector", "pe")
     per_value = rows.groupBy("sector", "pe").agg(F.count(F.lit(1)).alias("_c"))
-    below = Window.partitionBy("sector").orderBy("pe").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(
-        "sector", "pe", (F.coalesce(F.sum("_c").over(below), F.lit(0)) + 1).cast("int").alias("pe_rank")
-    )
+    upto = group_running_sum(per_value, "sector", ["pe"], F.col("_c"), "_upto")
+    ranks = upto.select("sector", "pe", (F.col("_upto") - F.col("_c") + 1).cast("int").alias("pe_rank"))
     joined = rows.join(ranks, ["sector", "pe"]).join(
         medians.select("sector", F.col("median_pe").alias("sector_median_pe")), "sector", "left"
     )

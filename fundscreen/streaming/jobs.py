@@ -17,7 +17,8 @@ Two sink patterns give exactly-once results across restarts:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,18 @@ def started(writer, once: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if once else writer).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB: on disk, with a bounded part in memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _merged(table: VersionedTable, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The newest full version merged with the micro-batches written after it."""
     version = table.current_version() or 0
@@ -142,6 +155,7 @@ def stream_flatten_earnings(
     The keys (ticker, fetched_at) of all documents seen so far are kept in the
     query's state, so a document is taken however late it lands and dropped
     whenever it lands again; the file sink appends each new row exactly once.
+    The state lies on disk, as it grows with the number of documents.
     """
     docs = read_landing_stream(spark, landing, "earnings_docs", files_per_batch)
     fresh = docs.dropDuplicates(["ticker", "fetched_at"])
@@ -152,7 +166,8 @@ def stream_flatten_earnings(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return started(writer, once)
+    with state_on_disk(spark):
+        return started(writer, once)
 
 
 def hourly_fetch_counts(snapshots: DataFrame) -> DataFrame:
