@@ -79,9 +79,10 @@ def growth_and_debt(metrics: Column) -> tuple[Column, Column]:
 
 def screener_growth_debt(screener: DataFrame) -> DataFrame:
     """Growth and debt/equity from each ticker's newest screener page."""
-    newest = newest_row(screener, ["ticker"], ["fetched_at"])
     growth, debt = growth_and_debt(F.col("metrics"))
-    return newest.select("ticker", "fetched_at", growth.alias("eps_growth_5y_pct"), debt.alias("lt_debt_equity"))
+    # Read the two values first: choosing the newest page then sorts small rows, not whole pages.
+    values = screener.select("ticker", "fetched_at", growth.alias("eps_growth_5y_pct"), debt.alias("lt_debt_equity"))
+    return newest_row(values, ["ticker"], ["fetched_at"])
 
 
 def screener_unparsable_values(screener: DataFrame) -> DataFrame:

@@ -76,14 +76,18 @@ class ScorecardParts:
         return ScorecardParts(*(getattr(self, n).checkpoint(eager=True) for n in self.__dataclass_fields__))
 
 
-def restrict_universe(src: Sources, universe: DataFrame) -> Sources:
-    """Limit every source to the tickers of ``universe`` (a ``ticker`` column), which is worked out once."""
+def restrict_universe(src: Sources | ScorecardParts, universe: DataFrame) -> Sources | ScorecardParts:
+    """Limit every table to the tickers of ``universe`` (a ``ticker`` column), which is worked out once.
+
+    For a short list of tickers, limit the sources. For a long one, limit the parts: the join
+    then moves one reduced row per ticker, not every landed row to its ticker's task.
+    """
     tickers = written_once(universe.select("ticker").distinct())
 
     def keep(df: DataFrame) -> DataFrame:
         return df.join(tickers, "ticker", "left_semi")
 
-    return Sources(*(keep(getattr(src, n)) for n in src.__dataclass_fields__))
+    return type(src)(*(keep(getattr(src, n)) for n in src.__dataclass_fields__))
 
 
 def scorecard_parts(src: Sources, run_ts: str | Column = DEFAULT_RUN_TS, config: ScreenConfig = DEFAULT_CONFIG) -> ScorecardParts:
@@ -116,8 +120,11 @@ def market_scorecard_from(
     run_ts: str | Column = DEFAULT_RUN_TS,
     config: ScreenConfig = DEFAULT_CONFIG,
     missing: str = STRICT,
+    universe: DataFrame | None = None,
 ) -> DataFrame:
-    return build_scorecard(scorecard_parts(src, run_ts, config), year, config, missing)
+    """The scorecard of every quoted ticker, or of those in ``universe`` (a ``ticker`` column)."""
+    parts = scorecard_parts(src, run_ts, config)
+    return build_scorecard(parts if universe is None else restrict_universe(parts, universe), year, config, missing)
 
 
 def scorecard_for_years(

@@ -13,7 +13,7 @@ from fundscreen.functions.columns import to_utc_micros, utc_date, utc_timestamp
 from fundscreen.operators.latest import newest_row
 from fundscreen.operators.ranking import global_row_number
 from fundscreen.operators.requests import parse_screen_requests
-from fundscreen.plans.scorecard import SCORECARD_COLUMNS, market_scorecard_from, restrict_universe
+from fundscreen.plans.scorecard import SCORECARD_COLUMNS, market_scorecard_from
 from fundscreen.sources.landed import Sources, read_landed, read_requests
 from fundscreen.sources.sinks import SCORECARD_SCHEMA
 
@@ -89,8 +89,7 @@ class StoredScorecards:
             landed[name] = table.where(seen)
             new = landed[name].where(~before).select("ticker")
             fresh = new if fresh is None else fresh.unionByName(new)
-        visible = restrict_universe(Sources(**landed), fresh)
-        card = market_scorecard_from(visible, year, F.timestamp_micros(F.lit(run)))
+        card = market_scorecard_from(Sources(**landed), year, F.timestamp_micros(F.lit(run)), universe=fresh)
         card.write.mode("overwrite").parquet(f"{self.root}/cards/run={run}")
         self.spark.createDataFrame([(run, to)], _RUNS).write.mode("append").parquet(f"{self.root}/runs")
 
