@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscreen.config import BALANCE_ITEMS, INCOME_ITEMS
-from fundscreen.operators.latest import newest_rows
+from fundscreen.operators.latest import newest_row, newest_rows
 
 # Curated statement columns of the wide per-period layout, with their line labels.
 PIVOT_INCOME_ITEMS = {
@@ -50,25 +50,18 @@ def merge_lines(*batches: DataFrame) -> DataFrame:
     )
 
 
-def newest_period_lines(lines: DataFrame) -> DataFrame:
-    """Rows of each ticker's newest fetch and, within it, its greatest period."""
-    return newest_rows(lines, ["ticker"], ["fetched_at", "period_end"])
-
-
 def latest_statement_items(lines: DataFrame, items: Mapping[str, str]) -> DataFrame:
     """Items of the newest period of each ticker's newest fetch, in millions.
 
     The period is chosen before items are filtered, so a newest period that holds
-    only other items gives NULLs; older periods never fill a gap.
+    only other items gives NULLs; older periods never fill a gap. Lines become one
+    row per fetch and period first, so that no task sorts lines.
     """
-    newest = newest_period_lines(lines)
-    return newest.groupBy("ticker").agg(
-        F.max("period_end").alias("period_end"),
-        *[
-            (F.max(F.when(F.col("item") == label, F.col("value"))) / F.lit(1e6)).alias(name)
-            for name, label in items.items()
-        ],
+    periods = lines.groupBy("ticker", "fetched_at", "period_end").agg(
+        *[F.max(F.when(F.col("item") == label, F.col("value"))).alias(name) for name, label in items.items()]
     )
+    newest = newest_row(periods, ["ticker"], ["fetched_at", "period_end"])
+    return newest.select("ticker", "period_end", *[(F.col(name) / F.lit(1e6)).alias(name) for name in items])
 
 
 def latest_income_items(income: DataFrame) -> DataFrame:

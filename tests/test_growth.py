@@ -19,6 +19,12 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("newest", [statements.latest_income_items, statements.latest_balance_items])
+def test_statement_lines_are_reduced_before_any_sort(spark, newest):
+    plan = plan_of(newest(spark.createDataFrame([], LANDED_SCHEMAS["income_lines"])))
+    assert plan.rindex("HashAggregate") > plan.rindex("Sort ")
+
+
 def test_a_scorecard_of_some_tickers(spark, sf001):
     src = Sources.load(spark, sf001)
     some = src.quotes.select("ticker").distinct().orderBy("ticker").limit(3)
