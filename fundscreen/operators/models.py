@@ -47,12 +47,9 @@ def _sq_distance(features: list[str], centre: list[float]) -> Column:
 
 
 def _assign(df: DataFrame, features: list[str], centres: list[list[float]]) -> DataFrame:
-    dists = [_sq_distance(features, c) for c in centres]
-    best = F.least(*dists)
-    cluster = F.lit(None).cast("int")
-    for i in reversed(range(len(centres))):
-        cluster = F.when(dists[i] == best, F.lit(i)).otherwise(cluster)
-    return df.withColumn("cluster", cluster).withColumn("_d2", best)
+    dists = F.array(*[_sq_distance(features, c) for c in centres])
+    nearest = F.array_min("_dists")
+    return df.withColumn("_dists", dists).select(*df.columns, (F.array_position("_dists", nearest) - 1).cast("int").alias("cluster"), nearest.alias("_d2"))
 
 
 def peer_clusters(fundamentals: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 200) -> DataFrame:
@@ -70,13 +67,14 @@ def peer_clusters(fundamentals: DataFrame, k: int = 8, seed: int = 7, max_rounds
     z = _standardise(rows, CLUSTER_FEATURES).persist()
     try:
         vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_v").transform(z)
-        model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
+        # Settle the centres here, where a round is cheap; the rounds below then have little left to move.
+        model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=1000, tol=1e-9).fit(vec)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
         before = None
         for _ in range(max_rounds):
             assigned = _assign(z, CLUSTER_FEATURES, centres)
             means = assigned.groupBy("cluster").agg(
-                F.sum(F.xxhash64("ticker").cast("decimal(38,0)")).alias("members"), *[F.avg(c).alias(c) for c in CLUSTER_FEATURES]
+                F.bit_xor(F.xxhash64("ticker")).alias("members"), *[F.avg(c).alias(c) for c in CLUSTER_FEATURES]
             ).collect()
             by_id = {r["cluster"]: [float(r[c]) for c in CLUSTER_FEATURES] for r in means}
             # An emptied cluster restarts at the point farthest from its centre.

@@ -30,3 +30,8 @@ def test_a_scorecard_of_some_tickers(spark, sf001):
     some = src.quotes.select("ticker").distinct().orderBy("ticker").limit(3)
     card = market_scorecard_from(src, universe=some)
     assert sorted(r.ticker for r in card.select("ticker").collect()) == sorted(r.ticker for r in some.collect())
+
+
+def test_clusters_settle_within_few_rounds(spark, sf001):
+    clusters = models.peer_clusters(market.quote_fundamentals(spark, sf001), max_rounds=3)
+    assert clusters.agg(F.count_distinct("cluster")).first()[0] == 8
