@@ -13,9 +13,14 @@ ACTION_COLUMNS = ["ticker", "action_date", "dividends", "stock_splits"]
 
 
 def ingest_dividend_actions(actions: DataFrame) -> DataFrame:
-    """Distinct action rows (NULLs compare equal) with their year and kind."""
+    """Distinct action rows (NULLs compare equal) with their year and kind.
+
+    Hardly any action repeats, so rows are dealt out first: copies are then looked for in
+    small parts of the table, not also among all rows of every file read.
+    """
     return (
         actions.select(*ACTION_COLUMNS)
+        .repartition(*ACTION_COLUMNS)
         .distinct()
         .select(
             *ACTION_COLUMNS,

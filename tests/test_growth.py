@@ -25,6 +25,15 @@ def test_statement_lines_are_reduced_before_any_sort(spark, newest):
     assert plan.rindex("HashAggregate") > plan.rindex("Sort ")
 
 
+def test_actions_are_dealt_out_before_copies_are_sought(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [("A", day, 0.5, None), ("A", day, 0.5, None), ("B", day, None, 2.0), (None, day, 0.5, None)]
+    curated = dividends.ingest_dividend_actions(spark.createDataFrame(rows, LANDED_SCHEMAS["dividend_actions"]))
+    plan = plan_of(curated)
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
+    assert curated.count() == 3
+
+
 def test_a_scorecard_of_some_tickers(spark, sf001):
     src = Sources.load(spark, sf001)
     some = src.quotes.select("ticker").distinct().orderBy("ticker").limit(3)
