@@ -34,6 +34,15 @@ def test_actions_are_dealt_out_before_copies_are_sought(spark):
     assert curated.count() == 3
 
 
+def test_few_actions_decide_the_dividend_record(spark):
+    days = [dt.date(2000 + n, 1, 1) for n in range(20)]
+    rows = [("A", day, 0.0 if n == 7 else 1.0, None) for n, day in enumerate(days)] + [("B", days[3], None, 2.0)]
+    actions = spark.createDataFrame(rows, LANDED_SCHEMAS["dividend_actions"])
+    changes = dividends.record_changes(actions)
+    assert sorted((r.ticker, r.action_date) for r in changes.collect()) == [("A", days[0]), ("A", days[7]), ("B", days[3])]
+    assert sorted(dividends.dividend_record(changes).collect()) == sorted(dividends.dividend_record(actions).collect())
+
+
 def test_a_scorecard_of_some_tickers(spark, sf001):
     src = Sources.load(spark, sf001)
     some = src.quotes.select("ticker").distinct().orderBy("ticker").limit(3)
