@@ -101,7 +101,8 @@ def grouped_median(
     key); counts per range locate the one or two ranges that hold the middle
     ranks, and only those ranges are ranked. The cut points are copied to
     ``pieces`` slices of each key, so a key holding a large share of all rows
-    meets them in many tasks.
+    meets them in many tasks. A key with few distinct values stays one range,
+    without cut points or copies.
     """
     values = (
         df.select(*keys, F.col(value).cast("double").alias("_v"))
@@ -111,15 +112,16 @@ def grouped_median(
     )
     cuts = [i / pieces for i in range(1, pieces)]
     stats = values.groupBy(*keys).agg(
-        F.sum("_cv").alias("_n"), F.percentile_approx("_v", cuts, accuracy).alias("_cuts")
+        F.count(F.lit(1)).alias("_distinct"), F.percentile_approx("_v", cuts, accuracy).alias("_cuts")
     )
-    slices = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("_slice"))
+    slices = stats.where(F.col("_distinct") > 8 * pieces).drop("_distinct").select("*", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("_slice"))
     tagged = (
         values.withColumn("_slice", F.pmod(F.xxhash64("_v"), F.lit(pieces)).cast("int"))
-        .join(slices, [*keys, "_slice"])
-        .select(*keys, "_v", "_cv", "_n", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_piece"))
+        .join(slices, [*keys, "_slice"], "left")
+        .select(*keys, "_v", "_cv", F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).alias("_piece"))
     )
-    counts = tagged.groupBy(*keys, "_piece").agg(F.sum("_cv").alias("_c"), F.max("_n").alias("_n"))
+    counts = tagged.groupBy(*keys, "_piece").agg(F.sum("_cv").alias("_c"))
+    counts = counts.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
     running = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     low = F.floor((F.col("_n") + 1) / 2)
     high = F.floor(F.col("_n") / 2) + 1

@@ -34,6 +34,13 @@ def test_actions_are_dealt_out_before_copies_are_sought(spark):
     assert curated.count() == 3
 
 
+def test_small_groups_get_no_cut_points(spark):
+    df = spark.range(60).selectExpr("id % 20 AS k", "double(id) AS v")
+    medians = grouped_median(df, ["k"], "v", "m")
+    assert re.search(r"_distinct#\d+L? > 512", medians._jdf.queryExecution().optimizedPlan().toString())
+    assert {r.k: r.m for r in medians.collect()} == {k: k + 20.0 for k in range(20)}
+
+
 def test_few_actions_decide_the_dividend_record(spark):
     days = [dt.date(2000 + n, 1, 1) for n in range(20)]
     rows = [("A", day, 0.0 if n == 7 else 1.0, None) for n, day in enumerate(days)] + [("B", days[3], None, 2.0)]
