@@ -23,6 +23,9 @@ from fundscreen.plans.requests import REQUEST_SCORECARD_COLUMNS, score_parsed_re
 from fundscreen.plans.scorecard import scorecard_parts
 from fundscreen.sources.landed import Sources, read_requests
 
+#: Every chunk reads all tickers' reductions, so a run has no more chunks than this.
+MOST_CHUNKS = 10
+
 _DONE = T.StructType([T.StructField("request_id", T.LongType(), False)])
 
 
@@ -42,6 +45,7 @@ def resume_requests(
 ) -> int:
     """Process requests not yet in ``done_log``; returns the number of chunks processed.
 
+    A chunk has ``chunk_size`` requests, or more when a run would have over ``MOST_CHUNKS`` chunks.
     ``stop_after_chunks`` ends the run early, as a stopped job would.
     """
     requests = read_requests(spark, data_dir)
@@ -50,6 +54,7 @@ def resume_requests(
         pending = pending.join(spark.read.schema(_DONE).parquet(done_log), "request_id", "left_anti")
     # The pending list is ranked on the cluster; only chunk boundaries (one row
     # per chunk) are brought to the driver.
+    chunk_size = max(chunk_size, -(-pending.count() // MOST_CHUNKS))
     ranked = global_row_number(pending, ["request_id"], "_n")
     bounds = (
         ranked.groupBy(((F.col("_n") - 1) / chunk_size).cast("long").alias("_chunk"))

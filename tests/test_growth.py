@@ -50,6 +50,14 @@ def test_few_actions_decide_the_dividend_record(spark):
     assert sorted(dividends.dividend_record(changes).collect()) == sorted(dividends.dividend_record(actions).collect())
 
 
+def test_a_run_has_a_bounded_number_of_chunks(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(resume, "MOST_CHUNKS", 2)
+    # Only the chunks matter here, not their scores.
+    blank = [F.lit(None).cast("int").alias(c) for c in resume.REQUEST_SCORECARD_COLUMNS]
+    monkeypatch.setattr(resume, "score_parsed_requests", lambda parts, parsed: parsed.select(*blank))
+    assert resume.resume_requests(spark, sf001, f"{scratch}/out", f"{scratch}/done", chunk_size=1) == 2
+
+
 def test_a_scorecard_of_some_tickers(spark, sf001):
     src = Sources.load(spark, sf001)
     some = src.quotes.select("ticker").distinct().orderBy("ticker").limit(3)
