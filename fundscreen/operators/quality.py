@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,23 +50,40 @@ def orphan_source_tickers(tables: Mapping[str, DataFrame]) -> DataFrame:
     return parts.join(quoted, "ticker", "left_anti")
 
 
-def _comparable(df: DataFrame) -> DataFrame:
-    """Map columns become sorted entry arrays, so equal maps compare equal."""
-    cols = []
+def _row_digest(df: DataFrame) -> Column:
+    """Half a SHA-256 of each row's values, 16 bytes: equal rows have equal ones, and different
+    rows share one with a chance of about 1e-20 in a table of a billion rows.
+
+    Every value is written with its length, so values cannot run into each other. Maps are
+    written in the order of their entries; 0.0 equals -0.0, as in Spark's own grouping.
+    """
+    values = []
     for field in df.schema.fields:
+        value = F.col(field.name)
         if isinstance(field.dataType, T.MapType):
-            cols.append(F.array_sort(F.map_entries(F.col(field.name))).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+            value = F.to_json(F.array_sort(F.map_entries(value)))
+        elif isinstance(field.dataType, T.ArrayType):
+            value = F.to_json(value)
+        elif isinstance(field.dataType, T.TimestampType):
+            value = F.unix_micros(value)
+        elif isinstance(field.dataType, T.DateType):
+            value = F.unix_date(value)
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = value + F.lit(0.0)
+        text = value.cast("string")
+        values.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.substring(F.sha2(F.concat(*values), 256), 1, 32))
 
 
 def repeated_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Total, distinct and repeated rows of every landed table."""
+    """Total, distinct and repeated rows of every landed table.
+
+    Rows are compared by digest, so 16 bytes of each row are moved, however wide it is. Few
+    rows repeat, so they are dealt out first: no task holds all rows of a file it reads.
+    """
     parts = None
     for name, df in tables.items():
-        comparable = _comparable(df)
-        groups = comparable.groupBy(*comparable.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.select(_row_digest(df).alias("_digest")).repartition("_digest").groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
         counts = groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
         row = counts.select(
             F.lit(name).alias("table_name"),
