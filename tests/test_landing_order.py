@@ -32,6 +32,13 @@ def test_a_request_sees_only_the_landed_part_of_a_fetch(spark):
     assert {r.request_id: (r.revenue, r.pretax) for r in found.collect()} == {1: (None, None), 3: (5.0, None), 5: (7.0, None), 10: (7.0, 3.0)}
 
 
+def test_statement_lines_are_reduced_before_any_sort(spark, sf001, capsys):
+    lines = spark.read.parquet(f"{sf001}/income_lines.parquet")
+    statement_history(lines, {"revenue": "Total Revenue", "pretax": "Pretax Income"}, "items").explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line or "Sort " in line]
+    assert "HashAggregate(" in steps[-1]
+
+
 def test_a_document_that_lands_hours_behind_is_still_flattened(spark, scratch):
     for i, (ticker, landed) in enumerate([("A", 12), ("B", 9), ("A", 12)]):
         row = (ticker, at(1), at(landed), [("2023-12-31", "1.5")])
